@@ -133,3 +133,24 @@ def deterministic_pairs(records: DataFrame, slice_rows: int = settings.SLICE_ROW
 
 def pair_ids(pairs: DataFrame, extra=()) -> DataFrame:
     return pairs.select("unique_id_l", "unique_id_r", *extra)
+
+
+def key_star_edges(records: DataFrame, rules=settings.EXACT_RULES, id_col: str = ID) -> DataFrame:
+    """Edges that connect the same records as ``union_of_rules`` without listing every pair.
+
+    Per rule and key value, every record links to the smallest id holding that value: a key of
+    n records gives n - 1 edges instead of n(n-1)/2, so the graph grows linearly with the table
+    however hot a shared value is. Connected components of these edges equal those of the pairs.
+    """
+    parts = []
+    for rule in rules:
+        cols = list(rule.columns)
+        cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        side = _rule_side(rule)
+        if side is not None:
+            cond = cond & side
+        keyed = records.select(id_col, *cols).where(cond)
+        roots = keyed.groupBy(*cols).agg(F.min(id_col).alias("_root"))
+        parts.append(keyed.join(roots, cols).where(F.col(id_col) != F.col("_root")).select(
+            F.col(id_col).alias("unique_id_l"), F.col("_root").alias("unique_id_r")))
+    return reduce(lambda a, b: a.unionByName(b), parts)

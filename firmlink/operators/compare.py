@@ -23,8 +23,10 @@ def similarity(pairs: DataFrame, column: str = "name_cleaned", out: str = "simil
 
 def level(cmp: Comparison, left: Column, right: Column) -> Column:
     """Agreement level: -1 either NULL, top equal, Jaro-Winkler bands (rounded to 9 places)."""
-    sim = F.round(jaro_winkler(left, right), 9)
     expr = F.when(left.isNull() | right.isNull(), F.lit(-1)).when(left == right, F.lit(cmp.top))
+    if not cmp.thresholds:
+        return expr.otherwise(F.lit(0)).cast("int")
+    sim = F.round(jaro_winkler(left, right), 9)
     for i, t in enumerate(cmp.thresholds):
         expr = expr.when(sim >= F.lit(t), F.lit(cmp.top - 1 - i))
     return expr.otherwise(F.lit(0)).cast("int")

@@ -37,3 +37,16 @@ def stage_companies(landing: DataFrame, suffixes: DataFrame, empty_as_null: bool
     that record ids stay fixed for every later self-join."""
     staged = with_row_columns(landing.select(*LANDING_COLUMNS), suffixes, empty_as_null)
     return assign_unique_id(staged).select(*STAGED_COLUMNS)
+
+
+STAGED_VIEW = "stg_company_landing"
+
+
+def staged(spark, base: str, publish: bool = False) -> DataFrame:
+    """The staged records of the landing table below ``base``; ``publish`` also registers
+    them as the temporary view ``stg_company_landing``."""
+    from firmlink.sources import tables
+    df = stage_companies(tables.landing(spark, base), tables.suffixes(spark, base))
+    if publish:
+        df.createOrReplaceTempView(STAGED_VIEW)
+    return df
