@@ -11,3 +11,11 @@ The package is a set of composable DataFrame functions:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run in tasks (pandas UDFs) travel with their code, so executors need
+# no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -16,9 +16,10 @@ PROVIDER_KEY = ("data_provider_origin_id", "data_provider_company_id")
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def assign_unique_id(df: DataFrame, order_by: str = "ingest_seq", out: str = "unique_id",
+def assign_unique_id(df: DataFrame, order_by: str | list[str] = "ingest_seq", out: str = "unique_id",
                      partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1..N in ascending ``order_by``; rows with equal order values are copies.
+    """Add ``out`` = 1..N in ascending ``order_by`` (a column or a list of columns); rows with
+    equal order values are copies.
 
     The numbering does not depend on the input partitioning or file order. The range-partitioned
     rows are checkpointed once; the ids are then a projection over that fixed data (partition
@@ -26,7 +27,8 @@ def assign_unique_id(df: DataFrame, order_by: str = "ingest_seq", out: str = "un
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = snapshot(df.repartitionByRange(n_parts, F.col(order_by)).sortWithinPartitions(order_by))
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    ordered = snapshot(df.repartitionByRange(n_parts, *[F.col(c) for c in order]).sortWithinPartitions(*order))
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

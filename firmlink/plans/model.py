@@ -90,7 +90,7 @@ def info_attribute_matching(spark: SparkSession, base: str) -> DataFrame:
         "industry": parsed.getField("industry"),
         "employee_band": parsed.getField("employees"),
     })
-    model = training.train_model(linkage_input(with_info, INFO_COMPARISONS), records, INFO_COMPARISONS)
+    model = training.train_model(linkage_input(with_info, INFO_COMPARISONS), with_info, INFO_COMPARISONS)
     return _model_frame(spark, model)
 
 

@@ -7,6 +7,7 @@ setting exists, else to ``<checkpoint dir>/firmlink_tables``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, a laptop) may use a fresh local folder; a cluster
+        # session must name a shared one.
+        d = tempfile.mkdtemp(prefix="firmlink-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "firmlink needs a shared checkpoint folder: set spark.checkpoint.dir on the session"
