@@ -75,15 +75,17 @@ def rule_columns(rules) -> list[str]:
 
 
 def union_of_rules(records: DataFrame, rules, carry=(), slice_rows: int = settings.SLICE_ROWS,
-                   tag: str | None = "match_key") -> DataFrame:
+                   tag: str | None = "match_key", right_where: Column | None = None) -> DataFrame:
     """Distinct union of the pairs of several rules, without a distinct: each rule keeps only
-    the pairs that no earlier rule holds. ``tag`` names the column with the first rule's index."""
+    the pairs that no earlier rule holds. ``tag`` names the column with the first rule's index;
+    ``right_where`` restricts the higher-id record of every pair."""
     rules = list(rules)
     carry = list(dict.fromkeys(rule_columns(rules) + list(carry)))
     parts = []
     for i, rule in enumerate(rules):
         side = _rule_side(rule)
-        pairs = block_pairs(records, rule.columns, carry, side, side, slice_rows)
+        rside = side if right_where is None else (right_where if side is None else side & right_where)
+        pairs = block_pairs(records, rule.columns, carry, side, rside, slice_rows)
         for earlier in rules[:i]:
             pairs = pairs.where(~rule_holds(earlier))
         if tag:
@@ -93,9 +95,9 @@ def union_of_rules(records: DataFrame, rules, carry=(), slice_rows: int = settin
 
 
 def candidate_pairs(records: DataFrame, rules=settings.CANDIDATE_RULES, carry=(),
-                    slice_rows: int = settings.SLICE_ROWS) -> DataFrame:
+                    slice_rows: int = settings.SLICE_ROWS, right_where: Column | None = None) -> DataFrame:
     """Pairs meeting at least one blocking rule, tagged with the first rule that holds."""
-    return union_of_rules(records, rules, carry, slice_rows, "match_key")
+    return union_of_rules(records, rules, carry, slice_rows, "match_key", right_where)
 
 
 def exact_key_matches(records: DataFrame, rules=settings.EXACT_RULES, carry=(),

@@ -105,11 +105,12 @@ def model_weights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scored_pairs(records: DataFrame, model: training.Model,
-                 min_weight: float = settings.MIN_MATCH_WEIGHT) -> DataFrame:
-    """Candidate pairs of the linkage input, scored by ``model`` and cut at ``min_weight``."""
+                 min_weight: float = settings.MIN_MATCH_WEIGHT, right_where=None) -> DataFrame:
+    """Candidate pairs of the linkage input, scored by ``model`` and cut at ``min_weight``;
+    ``right_where`` restricts the higher-id record of every pair (new records only, say)."""
     comparisons = model.comparisons
     payload = training.linkage_payload(comparisons)
-    pairs = blocking.candidate_pairs(records, carry=payload)
+    pairs = blocking.candidate_pairs(records, carry=payload, right_where=right_where)
     vectors = compare.comparison_vectors(pairs, comparisons)
     return scoring.score_pairs(vectors, model, min_weight)
 
