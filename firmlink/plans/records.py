@@ -63,3 +63,34 @@ def records_without_identifiers(spark: SparkSession, base: str) -> DataFrame:
     s = staged(spark, base)
     none = F.col("domain").isNull() & F.col("url").isNull() & F.col("host").isNull() & F.col("linkedin_slug").isNull()
     return s.where(none).select("unique_id", "data_provider_origin_id", "data_provider_company_id", "name")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+
+LATEST_BY_PROVIDER_KEY_SQL = """
+select * exclude (rn) from (
+  select *, row_number() over (
+    partition by data_provider_origin_id, data_provider_company_id order by ingest_seq desc) as rn
+  from (select distinct * from company_landing where data_provider_company_id is not null)
+) where rn = 1
+union all
+select distinct * from company_landing where data_provider_company_id is null
+"""
+
+DROP_EXACT_REPEATS_SQL = "select distinct * from company_landing"
+
+ASSIGN_UNIQUE_ID_SQL = """
+select row_number() over (order by ingest_seq) as unique_id, ingest_seq from company_landing
+"""
+
+COUNT_RECORDS_SQL = """
+select 'company_landing' as table_name, count(*) as rows from company_landing
+union all
+select 'stage_companies' as table_name, count(*) as rows from company_landing
+"""
+
+RECORDS_WITHOUT_IDENTIFIERS_SQL = """
+select unique_id, data_provider_origin_id, data_provider_company_id, name from (
+  select *, row_number() over (order by ingest_seq) as unique_id from company_landing)
+where domain is null and url is null and host is null and linkedin_slug is null
+"""
