@@ -24,18 +24,12 @@ def _suffixed(cols, side: str) -> list[Column]:
     return [F.col(c).alias(f"{c}_{side}") for c in cols]
 
 
-def block_pairs(records: DataFrame, keys, carry=(), left_where: Column | None = None,
-                right_where: Column | None = None, slice_rows: int = settings.SLICE_ROWS,
-                id_col: str = ID) -> DataFrame:
-    """All pairs of records that agree on every column of ``keys``.
-
-    Returns ``unique_id_l``, ``unique_id_r`` and ``<c>_l``/``<c>_r`` for each carried column.
-    ``left_where``/``right_where`` restrict the lower-id and higher-id record of a pair.
-    """
+def _block_ids(records: DataFrame, keys, left_where: Column | None, right_where: Column | None,
+               slice_rows: int, id_col: str) -> DataFrame:
+    """(unique_id_l, unique_id_r) of every pair agreeing on ``keys``; only ids go through the join."""
     keys = list(keys)
-    carry = [c for c in dict.fromkeys(carry) if c != id_col]
-    cols = list(dict.fromkeys([id_col] + keys + carry))
-    base = records.select(*cols).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    # Columns that no projection below reads are pruned from the scan by the optimizer.
+    base = records.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     left = base if left_where is None else base.where(left_where)
     right = base if right_where is None else base.where(right_where)
     sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
@@ -44,14 +38,40 @@ def block_pairs(records: DataFrame, keys, carry=(), left_where: Column | None =
     lhs = left.join(sizes, keys).select(
         *[F.col(k).alias(key_alias[k]) for k in keys],
         F.pmod(F.xxhash64(F.col(id_col)), F.col("_slices")).cast("int").alias("_slice"),
-        F.col(id_col).alias(f"{id_col}_l"), *_suffixed([c for c in cols if c != id_col], "l"))
+        F.col(id_col).alias(f"{id_col}_l"))
     rhs = right.join(sizes, keys).select(
         *[F.col(k).alias(key_alias[k]) for k in keys],
         F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
-        F.col(id_col).alias(f"{id_col}_r"), *_suffixed([c for c in cols if c != id_col], "r"))
+        F.col(id_col).alias(f"{id_col}_r"))
     join_cols = list(key_alias.values()) + ["_slice"]
     pairs = lhs.join(rhs, join_cols).where(F.col(f"{id_col}_l") < F.col(f"{id_col}_r"))
-    return pairs.drop(*join_cols)
+    return pairs.select(f"{id_col}_l", f"{id_col}_r")
+
+
+def attach(pairs: DataFrame, records: DataFrame, carry=(), id_col: str = ID) -> DataFrame:
+    """Add ``<c>_l``/``<c>_r`` of each carried column by joining the records on both ids.
+
+    Pair generation moves ids only; the record columns are joined once to the final pairs, so a
+    hot key's many join rows never copy long strings.
+    """
+    carry = [c for c in dict.fromkeys(carry) if c != id_col]
+    if not carry:
+        return pairs
+    left = records.select(F.col(id_col).alias(f"{id_col}_l"), *_suffixed(carry, "l"))
+    right = records.select(F.col(id_col).alias(f"{id_col}_r"), *_suffixed(carry, "r"))
+    return pairs.join(left, f"{id_col}_l").join(right, f"{id_col}_r")
+
+
+def block_pairs(records: DataFrame, keys, carry=(), left_where: Column | None = None,
+                right_where: Column | None = None, slice_rows: int = settings.SLICE_ROWS,
+                id_col: str = ID) -> DataFrame:
+    """All pairs of records that agree on every column of ``keys``.
+
+    Returns ``unique_id_l``, ``unique_id_r`` and ``<c>_l``/``<c>_r`` for each carried column.
+    ``left_where``/``right_where`` restrict the lower-id and higher-id record of a pair.
+    """
+    ids = _block_ids(records, keys, left_where, right_where, slice_rows, id_col)
+    return attach(ids, records, carry, id_col)
 
 
 def rule_holds(rule: BlockingRule) -> Column:
@@ -76,22 +96,24 @@ def rule_columns(rules) -> list[str]:
 
 def union_of_rules(records: DataFrame, rules, carry=(), slice_rows: int = settings.SLICE_ROWS,
                    tag: str | None = "match_key", right_where: Column | None = None) -> DataFrame:
-    """Distinct union of the pairs of several rules, without a distinct: each rule keeps only
-    the pairs that no earlier rule holds. ``tag`` names the column with the first rule's index;
-    ``right_where`` restricts the higher-id record of every pair."""
+    """Distinct union of the pairs of several rules. ``tag`` names the column with the index of
+    the first rule that holds; ``right_where`` restricts the higher-id record of every pair.
+
+    Each rule yields id pairs only; the union is reduced per pair to its smallest rule index
+    (combined map-side), and the carried columns are then joined to the distinct pairs.
+    """
     rules = list(rules)
-    carry = list(dict.fromkeys(rule_columns(rules) + list(carry)))
     parts = []
     for i, rule in enumerate(rules):
         side = _rule_side(rule)
         rside = side if right_where is None else (right_where if side is None else side & right_where)
-        pairs = block_pairs(records, rule.columns, carry, side, rside, slice_rows)
-        for earlier in rules[:i]:
-            pairs = pairs.where(~rule_holds(earlier))
-        if tag:
-            pairs = pairs.withColumn(tag, F.lit(i).cast("int"))
-        parts.append(pairs)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        parts.append(_block_ids(records, rule.columns, side, rside, slice_rows, ID).withColumn(
+            "_rule", F.lit(i).cast("int")))
+    pairs = reduce(lambda a, b: a.unionByName(b), parts).groupBy("unique_id_l", "unique_id_r").agg(
+        F.min("_rule").alias(tag or "_rule"))
+    if not tag:
+        pairs = pairs.drop("_rule")
+    return attach(pairs, records, carry)
 
 
 def candidate_pairs(records: DataFrame, rules=settings.CANDIDATE_RULES, carry=(),
@@ -124,13 +146,10 @@ def sparse_name_matches(records: DataFrame, name: str = "name_cleaned", sparse_c
 
 
 def deterministic_pairs(records: DataFrame, slice_rows: int = settings.SLICE_ROWS) -> DataFrame:
-    """Distinct union of exact_key_matches and sparse_name_matches (sparse pairs that an exact
-    rule already holds are left out, so no distinct is needed)."""
+    """Distinct union of exact_key_matches and sparse_name_matches."""
     exact = exact_key_matches(records, slice_rows=slice_rows).select("unique_id_l", "unique_id_r")
-    sparse = sparse_name_matches(records, carry=rule_columns(settings.EXACT_RULES), slice_rows=slice_rows)
-    for rule in settings.EXACT_RULES:
-        sparse = sparse.where(~rule_holds(rule))
-    return exact.unionByName(sparse.select("unique_id_l", "unique_id_r"))
+    sparse = sparse_name_matches(records, slice_rows=slice_rows).select("unique_id_l", "unique_id_r")
+    return exact.unionByName(sparse).distinct()
 
 
 def pair_ids(pairs: DataFrame, extra=()) -> DataFrame:

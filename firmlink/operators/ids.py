@@ -1,8 +1,9 @@
 """Record ids and landing-row selection.
 
 ``assign_unique_id`` numbers rows 1..N in a stated order without funnelling the table through
-one task: the rows are range-partitioned on the order, materialised, counted per partition, and
-numbered within each partition from a per-partition offset.
+one task: the rows are range-partitioned on the order, sorted within partitions, tagged with
+their position and written once; positions are counted per partition and turned into ids by
+adding per-partition offsets.
 """
 
 from __future__ import annotations
@@ -21,15 +22,16 @@ def assign_unique_id(df: DataFrame, order_by: str | list[str] = "ingest_seq", ou
     """Add ``out`` = 1..N in ascending ``order_by`` (a column or a list of columns); rows with
     equal order values are copies.
 
-    The numbering does not depend on the input partitioning or file order. The range-partitioned
-    rows are checkpointed once; the ids are then a projection over that fixed data (partition
+    The numbering does not depend on the input partitioning or file order. The positions are
+    written with the rows once; the ids are then a projection over that fixed data (partition
     offsets plus the position in the partition), so every later read sees the same ids.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    ordered = snapshot(df.repartitionByRange(n_parts, *[F.col(c) for c in order]).sortWithinPartitions(*order))
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    ordered = df.repartitionByRange(n_parts, *[F.col(c) for c in order]).sortWithinPartitions(*order)
+    # The position (partition, row) is fixed once by writing it with the rows.
+    tagged = snapshot(ordered.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     # One row per partition: what reaches the driver is bounded by the partition count.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import cleaning, domains
 from firmlink.operators.ids import assign_unique_id
+from firmlink.session import snapshot
 
 LANDING_COLUMNS = [
     "data_provider_origin_id", "data_provider_company_id", "name", "domain", "linkedin_slug",
@@ -33,10 +34,14 @@ def with_row_columns(landing: DataFrame, suffixes: DataFrame, empty_as_null: boo
 
 def stage_companies(landing: DataFrame, suffixes: DataFrame, empty_as_null: bool = False) -> DataFrame:
     """All landing rows (none dropped, repeats kept) plus name_cleaned, unique_id,
-    domain_without_tld, words, longest_word and shortest_word. The result is checkpointed so
-    that record ids stay fixed for every later self-join."""
-    staged = with_row_columns(landing.select(*LANDING_COLUMNS), suffixes, empty_as_null)
-    return assign_unique_id(staged).select(*STAGED_COLUMNS)
+    domain_without_tld, words, longest_word and shortest_word.
+
+    Ids are assigned first, over the landing columns alone, so the range sampling reads only
+    ingest_seq; the row-wise columns are then computed once and the result is written below the
+    checkpoint folder, so record ids and derived columns stay fixed for every later self-join.
+    """
+    numbered = assign_unique_id(landing.select(*LANDING_COLUMNS))
+    return snapshot(with_row_columns(numbered, suffixes, empty_as_null).select(*STAGED_COLUMNS), "staged")
 
 
 STAGED_VIEW = "stg_company_landing"

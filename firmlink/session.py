@@ -50,15 +50,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/firmlink_scratch/{name}-{uuid.uuid4().hex}"
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
+    """Write a DataFrame as Parquet below the shared checkpoint folder and read it back.
 
     Used where later steps read a result several times or where the result must not change
-    between reads (sampled range boundaries, ids). A lost executor re-reads the checkpoint
-    instead of recomputing the plan.
+    between reads (sampled range boundaries, ids). The plan runs once (a reliable RDD checkpoint
+    would run it twice unless cached), lineage is cut, and a lost executor re-reads the files
+    instead of recomputing the plan. Later reads get column pruning and filter pushdown.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

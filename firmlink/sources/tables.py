@@ -19,8 +19,21 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one file or row group is read by one task; its row-wise work
+    (regular expressions over names and domains) then runs on one core. Large tables already
+    come in many splits and are returned as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landing(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, LANDING)
+    return spread(table(spark, base, LANDING))
 
 
 def suffixes(spark: SparkSession, base: str) -> DataFrame:
@@ -36,4 +49,4 @@ def weights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, CSV_LINES)
+    return spread(table(spark, base, CSV_LINES))
