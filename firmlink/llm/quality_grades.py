@@ -26,8 +26,9 @@ FEATURE_BITS = 20
 STEM_LETTERS = 5
 #: Rated texts that the weights are fitted on, the first by a hash of their ids.
 SAMPLE_TEXTS = 8000
-#: A feature gets a weight if at least so many rated texts have it, and if their mean grade lies so
-#: many standard errors from that of all. What varies by chance would only blur the grades.
+#: A feature gets a weight if at least so many rated texts have it, and if for some grade the share of
+#: them with it or a better one lies so many standard errors from that of all texts. What varies by
+#: chance would only blur the grades.
 MIN_TEXTS = 5
 MIN_ERRORS = 4.0
 STEPS = 300
@@ -71,9 +72,13 @@ def fit_grades(texts: list[tuple[list[int], list[float]]], grades: list[int], n_
     features = np.fromiter(chain.from_iterable(features for features, _ in texts), np.int64)
     shares = SCALE * np.fromiter(chain.from_iterable(shares for _, shares in texts), float)
     seen = np.bincount(features, minlength=1 << FEATURE_BITS)
-    mean, spread = (grade.mean(), grade.std()) if len(grade) else (0.0, 0.0)
-    from_mean = np.bincount(features, (grade - mean)[rows], len(seen))
-    kept = np.flatnonzero((seen >= MIN_TEXTS) & (np.abs(from_mean) >= MIN_ERRORS * spread * np.sqrt(seen)))
+    tells = np.zeros(len(seen), bool)
+    for least in range(1, n_grades):
+        reached = grade >= least
+        share = reached.mean() if len(grade) else 0.0
+        from_share = np.bincount(features, (reached - share)[rows], len(seen))
+        tells |= np.abs(from_share) >= MIN_ERRORS * np.maximum(np.sqrt(share * (1 - share) * seen), 1e-9)
+    kept = np.flatnonzero((seen >= MIN_TEXTS) & tells)
     place = np.full(len(seen), -1)
     place[kept] = np.arange(len(kept))
     has_weight = place[features] >= 0

@@ -19,6 +19,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from firmlink.llm.texts import documents, map_texts
 from firmlink.operators.ids import assign_unique_id
@@ -103,7 +104,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
         F.collect_list(F.struct("start", "size")).alias("runs"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_runs(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
     def rest(text: str | None, starts, sizes) -> str | None:
         if text is None or starts is None:
