@@ -97,12 +97,12 @@ def country_pattern(countries=COUNTRIES, whole_word: bool = False) -> str:
 
 
 def legal_form_pattern(forms=LEGAL_FORMS, whole_word: bool = False) -> str:
-    prefix = f",?{_WS}*"
+    prefix = f"(?:,{_WS}*)?"
     parts = []
     for form in forms:
         body = _optional_parts(form)
         if whole_word or form in WORD_BOUND_FORMS:
-            parts.append(f"{_NOT_WORD_BEFORE}{prefix}{body}{_NOT_WORD_AFTER}")
+            parts.append(f"{prefix}{_NOT_WORD_BEFORE}{body}{_NOT_WORD_AFTER}")
         else:
             parts.append(prefix + body)
     return "(?i)(?:" + "|".join(parts) + ")"

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 # Host part of a domain or URL: optional scheme or '//', optional user info, then the host.
 HOST_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://|//)?(?:[^/?#@]*@)?([^/:?#]*)"
 
-# Suffix lists with at most this many entries become an in-list; longer ones are joined.
-MAX_INLINE_SUFFIXES = 20000
-
 
 def ascii_lower(c: Column) -> Column:
     return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
@@ -28,30 +25,28 @@ def _labels(value: Column) -> Column:
     return F.split(host_of(value), r"\.", -1)
 
 
-def suffix_list(suffixes: DataFrame, column: str = "suffix") -> list[str] | None:
-    """The suffixes as a Python list when the table is small enough to inline, else None."""
-    if suffixes.limit(MAX_INLINE_SUFFIXES + 1).count() > MAX_INLINE_SUFFIXES:
-        return None
-    return sorted({ascii_lower_py(r[0]) for r in suffixes.select(column).collect() if r[0] is not None})
-
-
 def ascii_lower_py(s: str) -> str:
     return s.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
 
-def domain_label(domain: Column, url: Column, host: Column, suffixes: list[str],
+def _last_two(value: Column) -> Column:
+    labels = _labels(value)
+    n = F.size(labels)
+    return ascii_lower(F.concat_ws(".", F.get(labels, n - 2), F.get(labels, n - 1)))
+
+
+def domain_label(domain: Column, url: Column, host: Column, known: Column,
                  stop_labels: list[str] | None = None) -> Column:
     """First significant label of ``coalesce(domain, url, host)``; NULL for LinkedIn domains.
 
-    With three or more labels whose last two form a known suffix the third label from the end
+    ``known`` tells whether the last two labels are a known suffix. If they are and there are
+    three or more labels, the third label from the end
     is taken, else the second from the end; fewer than two labels give ''. ``stop_labels``
     (off by default) turns shared labels such as ``linkedin`` or ``k12`` into NULL.
     """
     value = F.coalesce(domain, url, host)
     labels = _labels(value)
     n = F.size(labels)
-    last_two = ascii_lower(F.concat_ws(".", F.try_element_at(labels, n - 1), F.try_element_at(labels, n)))
-    known = last_two.isin(suffixes) if suffixes else F.lit(False)
     label = (
         F.when(n < 2, F.lit(""))
         .when((n >= 3) & known, F.try_element_at(labels, n - 2))
@@ -68,22 +63,8 @@ def domain_label(domain: Column, url: Column, host: Column, suffixes: list[str],
 def with_domain_label(df: DataFrame, suffixes: DataFrame, out: str = "domain_without_tld",
                       domain: str = "domain", url: str = "url", host: str = "host",
                       stop_labels: list[str] | None = None) -> DataFrame:
-    """Add the domain label column, joining the suffix table when it is too long to inline."""
-    inline = suffix_list(suffixes)
-    if inline is not None:
-        return df.withColumn(out, domain_label(F.col(domain), F.col(url), F.col(host), inline, stop_labels))
-    value = F.coalesce(F.col(domain), F.col(url), F.col(host))
-    labels = _labels(value)
-    n = F.size(labels)
-    keyed = df.withColumn(
-        "_last_two", ascii_lower(F.concat_ws(".", F.try_element_at(labels, n - 1), F.try_element_at(labels, n))))
-    sfx = suffixes.select(ascii_lower(F.col("suffix")).alias("_sfx")).distinct()
-    joined = keyed.join(sfx, keyed["_last_two"] == sfx["_sfx"], "left")
-    label = (
-        F.when(n < 2, F.lit(""))
-        .when((n >= 3) & F.col("_sfx").isNotNull(), F.try_element_at(labels, n - 2))
-        .otherwise(F.try_element_at(labels, n - 1))
-    )
-    result = F.when(ascii_lower(F.col(domain)).contains("linkedin.com"), F.lit(None).cast("string")).when(
-        value.isNull(), F.lit(None).cast("string")).otherwise(label)
-    return joined.withColumn(out, result).drop("_last_two", "_sfx")
+    """Add the domain label column. Suffixes are matched by a join, so their number doesn't matter."""
+    columns = [F.col(domain), F.col(url), F.col(host)]
+    known = suffixes.select(ascii_lower(F.col("suffix")).alias("_suffix")).where("_suffix IS NOT NULL").distinct()
+    joined = df.join(known, _last_two(F.coalesce(*columns)) == F.col("_suffix"), "left")
+    return joined.withColumn(out, domain_label(*columns, F.col("_suffix").isNotNull(), stop_labels)).drop("_suffix")

@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 
 from firmlink import settings
 from firmlink.operators import blocking, compare
+from firmlink.session import snapshot
 from firmlink.settings import Comparison
 
-# Histograms with at most this many rows are iterated on the driver.
-MAX_LOCAL_HISTOGRAM = 200_000
-
 
 @dataclass
 class Model:
@@ -132,48 +130,7 @@ def pair_histogram(vectors: DataFrame, comparisons) -> DataFrame:
     return vectors.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _em_local(hist_rows, comparisons, m, u, session_prior, max_rounds, tol, trace, session):
-    k = len(comparisons)
-    g = np.array([[r[2 * i] for i in range(k)] for r in hist_rows], dtype=np.int64).reshape(-1, k)
-    t = np.array([[np.nan if r[2 * i + 1] is None else r[2 * i + 1] for i in range(k)] for r in hist_rows],
-                 dtype=np.float64).reshape(-1, k)
-    n = np.array([r[2 * k] for r in hist_rows], dtype=np.float64)
-    tf_weight = np.zeros(len(n))
-    for i, c in enumerate(comparisons):
-        exact = g[:, i] == c.top
-        tf_weight[exact] += np.log2(u[c.column][c.top] / t[exact, i])
-    total = n.sum()
-    for rnd in range(1, max_rounds + 1):
-        w = np.full(len(n), math.log2(odds(session_prior))) + tf_weight
-        for i, c in enumerate(comparisons):
-            ratio = np.array([math.log2(m[c.column][lvl] / u[c.column][lvl]) for lvl in c.levels])
-            valid = g[:, i] >= 0
-            w[valid] += ratio[g[valid, i]]
-        p = 1.0 / (1.0 + np.power(2.0, -w))
-        pn = p * n
-        delta = 0.0
-        new_m = {}
-        for i, c in enumerate(comparisons):
-            valid = g[:, i] >= 0
-            denom = pn[valid].sum()
-            new_m[c.column] = {}
-            for lvl in c.levels:
-                val = pn[g[:, i] == lvl].sum() / denom if denom > 0 else m[c.column][lvl]
-                val = max(val, settings.M_FLOOR)
-                delta = max(delta, abs(val - m[c.column][lvl]))
-                new_m[c.column][lvl] = val
-        new_prior = pn.sum() / total if total > 0 else session_prior
-        delta = max(delta, abs(new_prior - session_prior))
-        m.update(new_m)
-        session_prior = new_prior
-        trace.append({"session": session, "round": rnd, "max_change": delta, "session_prior": session_prior})
-        if delta < tol:
-            break
-    return m, session_prior
-
-
-def _em_spark(hist: DataFrame, comparisons, m, u, session_prior, max_rounds, tol, trace, session):
-    hist = hist.cache()
+def _em_rounds(hist: DataFrame, comparisons, m, u, session_prior, max_rounds, tol, trace, session):
     total = hist.agg(F.sum("n")).first()[0] or 0
     tf_weight = F.lit(0.0)
     for c in comparisons:
@@ -208,22 +165,18 @@ def _em_spark(hist: DataFrame, comparisons, m, u, session_prior, max_rounds, tol
         trace.append({"session": session, "round": rnd, "max_change": delta, "session_prior": session_prior})
         if delta < tol:
             break
-    hist.unpersist()
     return m, session_prior
 
 
 def em_session(vectors: DataFrame, comparisons, m_start, u, session_prior: float,
                max_rounds: int = settings.EM_MAX_ROUNDS, tol: float = settings.EM_TOLERANCE,
-               trace: list | None = None, session: int = 1,
-               max_local: int = MAX_LOCAL_HISTOGRAM):
+               trace: list | None = None, session: int = 1):
     """Run EM rounds over scored pair vectors; returns (m, session prior)."""
     trace = trace if trace is not None else []
     m = {c.column: dict(m_start[c.column]) for c in comparisons}
-    hist = pair_histogram(vectors, comparisons)
-    rows = hist.limit(max_local + 1).collect()
-    if len(rows) <= max_local:
-        return _em_local(rows, comparisons, m, u, session_prior, max_rounds, tol, trace, session)
-    return _em_spark(hist, comparisons, m, u, session_prior, max_rounds, tol, trace, session)
+    # Pairs are compared once; each round then reads the written histogram.
+    hist = snapshot(pair_histogram(vectors, comparisons), "histogram")
+    return _em_rounds(hist, comparisons, m, u, session_prior, max_rounds, tol, trace, session)
 
 
 def linkage_payload(comparisons=settings.COMPARISONS) -> list[str]:
@@ -267,6 +220,8 @@ def train_model(records_tf: DataFrame, records: DataFrame | None = None, compari
     """
     base = records if records is not None else records_tf
     prior = estimate_prior(base, slice_rows=slice_rows).first()["prior"]
+    if prior is None:  # fewer than two records: there is no pair that the model could score
+        prior = settings.PRIOR_CLAMP
     u = u_dict(estimate_u(base, comparisons))
     trace: list[dict] = []
     m1, _ = estimate_m(records_tf, prior, u, ("domain",), comparisons, trace=trace, session=1,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlink import settings
+from firmlink.functions.counts import pairs_among
 from firmlink.operators import blocking, clustering, golden
 from firmlink.plans import model as model_plans
 from firmlink.plans.staging import staged
@@ -83,8 +84,9 @@ def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
 def stats(rows: DataFrame) -> DataFrame:
     """One row: records, clusters and mean cluster size rounded half away from zero."""
     agg = rows.agg(F.count(F.lit(1)).alias("total_records"), F.count_distinct("cluster_id").alias("total_clusters"))
-    mean = F.round(F.try_divide(F.col("total_records").cast("decimal(38,6)"), F.col("total_clusters")), 2)
-    return agg.select("total_records", "total_clusters", mean.cast("double").alias("avg_cluster_size"))
+    # Hundredths in whole numbers, so that rounding happens once; NULL without clusters.
+    hundredths = F.expr("(200 * total_records + total_clusters) div nullif(2 * total_clusters, 0)")
+    return agg.select("total_records", "total_clusters", (hundredths / 100).alias("avg_cluster_size"))
 
 
 def cluster_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -219,8 +221,12 @@ def resolve(spark: SparkSession, base: str, tables_prefix: str = "resolved/") ->
     rows = write_clusters(rows, table_path(spark, tables_prefix + CLUSTERS_TABLE))
     final = write_final(golden.golden_records(golden.cluster_values(rows)),
                         table_path(spark, tables_prefix + FINAL_TABLE))
-    return {"model": model, "clusters": rows, "final": final, "stats": stats(rows),
-            "examples": examples(rows)}
+    report = {}
+    for name, table in (("stats", stats(rows)), ("examples", examples(rows))):
+        path = table_path(spark, tables_prefix + name)
+        table.write.mode("overwrite").parquet(path)
+        report[name] = spark.read.parquet(path)
+    return {"model": model, "clusters": rows, "final": final, **report}
 
 
 def resolve_companies(spark: SparkSession, base: str) -> DataFrame:
@@ -245,10 +251,6 @@ def threshold_sweep(spark: SparkSession, base: str,
     return out
 
 
-def _linked_pairs(n: F.Column) -> F.Column:
-    return (n * (n - 1) / 2).cast("bigint")
-
-
 def compare_clusterings(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise agreement of the rule-based and the saved-model clusterings.
 
@@ -261,7 +263,7 @@ def compare_clusterings(spark: SparkSession, base: str) -> DataFrame:
     linked = ab.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).select(F.lit("both").alias("kind"), "n").unionByName(
         a.groupBy("a").agg(F.count(F.lit(1)).alias("n")).select(F.lit("a").alias("kind"), "n")).unionByName(
         b.groupBy("b").agg(F.count(F.lit(1)).alias("n")).select(F.lit("b").alias("kind"), "n"))
-    pairs = _linked_pairs(F.col("n"))
+    pairs = pairs_among(F.col("n"))
     totals = linked.agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, pairs)), F.lit(0)).alias(k) for k in ("both", "a", "b")])
     out = totals.select(F.col("both").cast("bigint").alias("pairs_both"),
                         (F.col("a") - F.col("both")).cast("bigint").alias("pairs_a_only"),

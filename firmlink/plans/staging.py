@@ -18,13 +18,18 @@ STAGED_COLUMNS = LANDING_COLUMNS + [
 ]
 
 
-def with_row_columns(landing: DataFrame, suffixes: DataFrame, empty_as_null: bool = False) -> DataFrame:
-    """Add the row-wise derived columns (everything of staging except the record id)."""
+def with_row_columns(landing: DataFrame, suffixes: DataFrame, empty_as_null: bool = False,
+                     stop_labels: list[str] | None = None, countries=cleaning.COUNTRIES) -> DataFrame:
+    """Add the row-wise derived columns (everything of staging except the record id).
+
+    ``stop_labels`` are domain labels that say nothing about the company, such as ``k12``;
+    ``countries`` are the names deleted from ``name_cleaned``.
+    """
     df = landing
     if empty_as_null:
         df = df.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in ("domain", "url", "host", "linkedin_slug")})
-    df = df.withColumn("name_cleaned", cleaning.strip_country("name"))
-    df = domains.with_domain_label(df, suffixes)
+    df = df.withColumn("name_cleaned", cleaning.strip_country("name", countries))
+    df = domains.with_domain_label(df, suffixes, stop_labels=stop_labels)
     df = df.withColumn("words", cleaning.name_words("name_cleaned"))
     return df.withColumns({
         "longest_word": cleaning.longest_word("words"),
@@ -32,7 +37,8 @@ def with_row_columns(landing: DataFrame, suffixes: DataFrame, empty_as_null: boo
     })
 
 
-def stage_companies(landing: DataFrame, suffixes: DataFrame, empty_as_null: bool = False) -> DataFrame:
+def stage_companies(landing: DataFrame, suffixes: DataFrame, empty_as_null: bool = False,
+                    stop_labels: list[str] | None = None, countries=cleaning.COUNTRIES) -> DataFrame:
     """All landing rows (none dropped, repeats kept) plus name_cleaned, unique_id,
     domain_without_tld, words, longest_word and shortest_word.
 
@@ -41,7 +47,7 @@ def stage_companies(landing: DataFrame, suffixes: DataFrame, empty_as_null: bool
     checkpoint folder, so record ids and derived columns stay fixed for every later self-join.
     """
     numbered = assign_unique_id(landing.select(*LANDING_COLUMNS))
-    return snapshot(with_row_columns(numbered, suffixes, empty_as_null).select(*STAGED_COLUMNS), "staged")
+    return snapshot(with_row_columns(numbered, suffixes, empty_as_null, stop_labels, countries).select(*STAGED_COLUMNS), "staged")
 
 
 STAGED_VIEW = "stg_company_landing"

@@ -24,10 +24,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one file or row group is read by one task; its row-wise work
     (regular expressions over names and domains) then runs on one core. Large tables already
-    come in many splits and are returned as they are.
+    come in many splits and are returned as they are. Rows move only if at least three quarters
+    of the cores would stand idle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 4 * df.rdd.getNumPartitions() <= cores:
         return df.repartition(cores)
     return df
 
