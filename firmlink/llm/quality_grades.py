@@ -16,6 +16,8 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +67,13 @@ class GradeModel(NamedTuple):
         return [1 / (1 + float(np.exp(np.clip(threshold - score, -500, 500)))) for threshold in self.thresholds]
 
 
-def fit_grades(texts: list[tuple[list[int], list[float]]], grades: list[int], n_grades: int) -> GradeModel:
-    """Most likely weights and thresholds for texts given by their features and the shares of words with them."""
-    grade = np.asarray(grades, int)
-    rows = np.repeat(np.arange(len(texts)), np.array([len(features) for features, _ in texts], int))
-    features = np.fromiter(chain.from_iterable(features for features, _ in texts), np.int64)
-    shares = SCALE * np.fromiter(chain.from_iterable(shares for _, shares in texts), float)
+def fit_grades(sizes: np.ndarray, features: np.ndarray, shares: np.ndarray, grade: np.ndarray,
+               n_grades: int) -> GradeModel:
+    """Most likely weights and thresholds.
+
+    ``features`` and ``shares`` of words with them stand text after text, ``sizes`` of them for each.
+    """
+    rows = np.repeat(np.arange(len(grade), dtype=np.int32), sizes)
     seen = np.bincount(features, minlength=1 << FEATURE_BITS)
     tells = np.zeros(len(seen), bool)
     for least in range(1, n_grades):
@@ -82,7 +85,7 @@ def fit_grades(texts: list[tuple[list[int], list[float]]], grades: list[int], n_
     place = np.full(len(seen), -1)
     place[kept] = np.arange(len(kept))
     has_weight = place[features] >= 0
-    rows, columns, shares = rows[has_weight], place[features][has_weight], shares[has_weight]
+    rows, columns, shares = rows[has_weight], place[features[has_weight]], SCALE * shares[has_weight]
     # The parameters: weights, the first threshold and the logarithms of the gaps between thresholds.
     values = np.zeros(len(kept) + n_grades - 1)
     values[len(kept)] = -1.0
@@ -93,9 +96,9 @@ def fit_grades(texts: list[tuple[list[int], list[float]]], grades: list[int], n_
         ends = values[len(kept):]
         return ends[0] + np.concatenate([[0.0], np.cumsum(np.exp(ends[1:]))])
 
-    for step in range(1, (STEPS if len(texts) else 0) + 1):
+    for step in range(1, (STEPS if len(grade) else 0) + 1):
         bounds = np.concatenate([[-np.inf], thresholds(), [np.inf]])
-        score = np.bincount(rows, shares * values[columns], len(texts))
+        score = np.bincount(rows, shares * values[columns], len(grade))
         upper, lower = sigmoid(bounds[grade + 1] - score), sigmoid(bounds[grade] - score)
         likely = np.maximum(upper - lower, 1e-9)
         slope = np.zeros_like(values)
@@ -138,9 +141,14 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, grade: Column, n_grades: i
     # The sample has a fixed size, so it may go to every task that reads the documents.
     texts = docs.select(id_col, text_col).join(F.broadcast(sample), F.col(id_col) == F.col("rated_id")).select(
         F.struct(id_col, "grade").alias("rating"), text_col)
-    rows = text_features(texts, "rating", text_col).collect()
-    rows.sort(key=lambda row: tuple(row["rating"]))
-    return fit_grades([(row["features"], row["shares"]) for row in rows], [row["rating"]["grade"] for row in rows], n_grades)
+    # As Arrow columns the sample takes a fraction of the memory that Python numbers would.
+    found = text_features(texts, "rating", text_col).toArrow()
+    rating = found.column("rating").combine_chunks()
+    order = pc.sort_indices(pa.table([rating.field(0), rating.field(1)], ["id", "grade"]),
+                            [("id", "ascending"), ("grade", "ascending")])
+    features, shares = (found.column(name).combine_chunks().take(order) for name in ("features", "shares"))
+    return fit_grades(features.value_lengths().to_numpy(zero_copy_only=False), features.flatten().to_numpy(),
+                      shares.flatten().to_numpy(), rating.field(1).take(order).to_numpy().astype(int), n_grades)
 
 
 def grade_texts(docs: DataFrame, model: GradeModel, least_grade: int, id_col: str = "doc_id",
