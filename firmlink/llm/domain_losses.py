@@ -119,5 +119,6 @@ def document_losses(spark: SparkSession, base: str) -> DataFrame:
     """All documents scored for likeness to those that are labelled sound and not toxic."""
     docs = documents(spark, base)
     good = table(spark, base, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    target = docs.join(good, "doc_id", "left_semi").select("text")
+    # Words and pairs are both counted from these texts, so they are looked up once.
+    target = snapshot(docs.join(good, "doc_id", "left_semi").select("text"), "target")
     return score_texts(docs, learn_models(docs.select("text"), target))
