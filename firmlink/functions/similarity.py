@@ -60,12 +60,6 @@ def jaro_winkler_bytes(a: bytes, b: bytes) -> float:
     return jaro
 
 
-def jaro_winkler_py(a: str | None, b: str | None) -> float | None:
-    if a is None or b is None:
-        return None
-    return jaro_winkler_bytes(a.encode("utf-8"), b.encode("utf-8"))
-
-
 @pandas_udf(DoubleType())
 def _jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     cache: dict[tuple[str, str], float] = {}
@@ -83,6 +77,10 @@ def _jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+# Marked so, the optimizer keeps filters on a result above it and does not compute it again for them.
+_jaro_winkler_once = _jaro_winkler_udf.asNondeterministic()
+
+
 def jaro_winkler(a: Column, b: Column) -> Column:
     """Jaro-Winkler of two string Columns; NULL if either is NULL.
 
@@ -90,7 +88,7 @@ def jaro_winkler(a: Column, b: Column) -> Column:
     pairs reach the UDF.
     """
     need = a.isNotNull() & b.isNotNull() & (a != b)
-    udf_value = _jaro_winkler_udf(F.when(need, a), F.when(need, b))
+    udf_value = _jaro_winkler_once(F.when(need, a), F.when(need, b))
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
         .when(a == b, F.when(F.length(a) == 0, F.lit(0.0)).otherwise(F.lit(1.0)))

@@ -2,19 +2,21 @@
 
 Every pair appears once with ``unique_id_l < unique_id_r``. NULL keys never join; '' is an
 ordinary value unless a rule says otherwise. A key held by n records yields every one of its
-n(n-1)/2 pairs: to keep a hot key from landing in one task, its left rows are cut into slices
-of ``slice_rows`` rows and its right rows are copied once per slice, so the work of one key is
-spread over ceil(n / slice_rows) tasks. The copies cost about 2/slice_rows rows per pair made.
+n(n-1)/2 pairs. To keep a hot key from landing in one task, its records are cut into slices of
+about ``slice_rows`` on both sides, and every slice meets every other one in a cell of its own:
+no cell holds more than two slices, however many records share the key.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlink import settings
+from firmlink.functions.counts import pairs_among
+from firmlink.session import snapshot
 from firmlink.settings import BlockingRule
 
 ID = "unique_id"
@@ -24,28 +26,50 @@ def _suffixed(cols, side: str) -> list[Column]:
     return [F.col(c).alias(f"{c}_{side}") for c in cols]
 
 
+def _held(columns, non_empty: bool = False) -> Column:
+    """Whether a record has a key of these columns."""
+    tests = [F.col(c).isNotNull() for c in columns]
+    if non_empty:
+        tests += [F.col(c) != "" for c in columns]
+    return reduce(lambda a, b: a & b, tests)
+
+
+def hot_keys(records: DataFrame, key_columns, slice_rows: int = settings.SLICE_ROWS) -> DataFrame:
+    """(hot_columns, hot_key, slices): keys that more than ``slice_rows`` records share.
+
+    ``key_columns`` lists the columns of each key; ``hot_columns`` is a place in that list and
+    ``hot_key`` the key's hash. Two keys with one hash are sliced alike, which does no harm. There is
+    at most one row per ``slice_rows`` records and key, and it is written, so that joins know its size.
+    """
+    keys = F.array(*[F.struct(F.lit(i).alias("hot_columns"), F.when(_held(columns), F.xxhash64(*columns)).alias(
+        "hot_key")) for i, columns in enumerate(key_columns)])
+    counted = records.select(F.inline(keys)).where("hot_key IS NOT NULL").groupBy("hot_columns", "hot_key").agg(
+        F.count("*").alias("n"))
+    return snapshot(counted.where(F.col("n") > slice_rows).select(
+        "hot_columns", "hot_key", F.ceil(F.col("n") / slice_rows).cast("int").alias("slices")), "hot_keys")
+
+
+def _sliced(records: DataFrame, columns, hot: DataFrame, place: int, id_col: str) -> DataFrame:
+    """``records`` with the number of ``slices`` of their key and their own ``slice``."""
+    slices = hot.where(F.col("hot_columns") == place).select("hot_key", "slices")
+    joined = records.withColumn("hot_key", F.xxhash64(*columns)).join(slices, "hot_key", "left").drop("hot_key")
+    return joined.withColumn("slices", F.coalesce("slices", F.lit(1))).withColumn(
+        "slice", F.pmod(F.xxhash64(id_col), F.col("slices")).cast("int"))
+
+
 def _block_ids(records: DataFrame, keys, left_where: Column | None, right_where: Column | None,
-               slice_rows: int, id_col: str) -> DataFrame:
+               hot: DataFrame, place: int, id_col: str) -> DataFrame:
     """(unique_id_l, unique_id_r) of every pair agreeing on ``keys``; only ids go through the join."""
-    keys = list(keys)
     # Columns that no projection below reads are pruned from the scan by the optimizer.
-    base = records.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    base = _sliced(records.where(_held(keys)), keys, hot, place, id_col)
     left = base if left_where is None else base.where(left_where)
     right = base if right_where is None else base.where(right_where)
-    sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
-        *keys, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(slice_rows))).cast("int").alias("_slices"))
-    key_alias = {k: f"_k{i}" for i, k in enumerate(keys)}
-    lhs = left.join(sizes, keys).select(
-        *[F.col(k).alias(key_alias[k]) for k in keys],
-        F.pmod(F.xxhash64(F.col(id_col)), F.col("_slices")).cast("int").alias("_slice"),
-        F.col(id_col).alias(f"{id_col}_l"))
-    rhs = right.join(sizes, keys).select(
-        *[F.col(k).alias(key_alias[k]) for k in keys],
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
-        F.col(id_col).alias(f"{id_col}_r"))
-    join_cols = list(key_alias.values()) + ["_slice"]
-    pairs = lhs.join(rhs, join_cols).where(F.col(f"{id_col}_l") < F.col(f"{id_col}_r"))
-    return pairs.select(f"{id_col}_l", f"{id_col}_r")
+    key = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    others = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    lhs = left.select(*key, F.col("slice").alias("_row"), others.alias("_column"), F.col(id_col).alias(f"{id_col}_l"))
+    rhs = right.select(*key, others.alias("_row"), F.col("slice").alias("_column"), F.col(id_col).alias(f"{id_col}_r"))
+    pairs = lhs.join(rhs, [*(f"_k{i}" for i in range(len(key))), "_row", "_column"])
+    return pairs.where(F.col(f"{id_col}_l") < F.col(f"{id_col}_r")).select(f"{id_col}_l", f"{id_col}_r")
 
 
 def attach(pairs: DataFrame, records: DataFrame, carry=(), id_col: str = ID) -> DataFrame:
@@ -70,30 +94,17 @@ def block_pairs(records: DataFrame, keys, carry=(), left_where: Column | None =
     Returns ``unique_id_l``, ``unique_id_r`` and ``<c>_l``/``<c>_r`` for each carried column.
     ``left_where``/``right_where`` restrict the lower-id and higher-id record of a pair.
     """
-    ids = _block_ids(records, keys, left_where, right_where, slice_rows, id_col)
+    keys = list(keys)
+    ids = _block_ids(records, keys, left_where, right_where, hot_keys(records, [keys], slice_rows), 0, id_col)
     return attach(ids, records, carry, id_col)
 
 
-def rule_holds(rule: BlockingRule) -> Column:
-    """Whether a pair (with ``_l``/``_r`` columns) meets ``rule``; NULL counts as not."""
-    cond = F.lit(True)
-    for c in rule.columns:
-        cond = cond & (F.col(f"{c}_l") == F.col(f"{c}_r"))
-        if rule.non_empty:
-            cond = cond & (F.col(f"{c}_l") != F.lit(""))
-    return F.coalesce(cond, F.lit(False))
-
-
 def _rule_side(rule: BlockingRule) -> Column | None:
     if not rule.non_empty:
         return None
     return reduce(lambda a, b: a & b, [F.col(c) != F.lit("") for c in rule.columns])
 
 
-def rule_columns(rules) -> list[str]:
-    return list(dict.fromkeys(c for r in rules for c in r.columns))
-
-
 def union_of_rules(records: DataFrame, rules, carry=(), slice_rows: int = settings.SLICE_ROWS,
                    tag: str | None = "match_key", right_where: Column | None = None) -> DataFrame:
     """Distinct union of the pairs of several rules. ``tag`` names the column with the index of
@@ -103,11 +114,12 @@ def union_of_rules(records: DataFrame, rules, carry=(), slice_rows: int = settin
     (combined map-side), and the carried columns are then joined to the distinct pairs.
     """
     rules = list(rules)
+    hot = hot_keys(records, [rule.columns for rule in rules], slice_rows)
     parts = []
     for i, rule in enumerate(rules):
         side = _rule_side(rule)
         rside = side if right_where is None else (right_where if side is None else side & right_where)
-        parts.append(_block_ids(records, rule.columns, side, rside, slice_rows, ID).withColumn(
+        parts.append(_block_ids(records, rule.columns, side, rside, hot, i, ID).withColumn(
             "_rule", F.lit(i).cast("int")))
     pairs = reduce(lambda a, b: a.unionByName(b), parts).groupBy("unique_id_l", "unique_id_r").agg(
         F.min("_rule").alias(tag or "_rule"))
@@ -137,7 +149,6 @@ def sparse_name_matches(records: DataFrame, name: str = "name_cleaned", sparse_c
     """Pairs with equal ``name`` where the lower-id record has none of ``sparse_columns`` and the
     higher-id record has at least one. ``symmetric=True`` also lists the mirrored case."""
     sparse = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in sparse_columns])
-    carry = list(dict.fromkeys(list(sparse_columns) + list(carry)))
     pairs = block_pairs(records, [name], carry, sparse, ~sparse, slice_rows)
     if symmetric:
         mirrored = block_pairs(records, [name], carry, ~sparse, sparse, slice_rows)
@@ -145,33 +156,98 @@ def sparse_name_matches(records: DataFrame, name: str = "name_cleaned", sparse_c
     return pairs
 
 
-def deterministic_pairs(records: DataFrame, slice_rows: int = settings.SLICE_ROWS) -> DataFrame:
-    """Distinct union of exact_key_matches and sparse_name_matches."""
-    exact = exact_key_matches(records, slice_rows=slice_rows).select("unique_id_l", "unique_id_r")
-    sparse = sparse_name_matches(records, slice_rows=slice_rows).select("unique_id_l", "unique_id_r")
-    return exact.unionByName(sparse).distinct()
+def pairs_by_rule_set(records: DataFrame, rules) -> DataFrame:
+    """(rules, pairs): for every set of rules, the pairs that agree on all of them.
 
+    ``rules`` is a bitmap, the first rule being 1. The pairs follow from group sizes and are never
+    listed. Sets that no two records agree on have no row.
+    """
+    rules = list(rules)
+    held = reduce(lambda a, b: a + b, [F.when(_held(rule.columns, rule.non_empty), 1 << i).otherwise(0)
+                                       for i, rule in enumerate(rules)])
+    # A set is only looked at for records that have all of its keys.
+    sets = F.filter(F.sequence(F.lit(1), F.lit(2**len(rules) - 1)), lambda s: s.bitwiseAND(F.col("_held")) == s)
+    columns = list(dict.fromkeys(c for rule in rules for c in rule.columns))
+    listed = records.withColumn("_held", held).select(*columns, F.explode(sets).alias("rules"))
+    keys = [F.when(F.col("rules").bitwiseAND(1 << i) != 0, F.struct(*rule.columns)).alias(f"_k{i}")
+            for i, rule in enumerate(rules)]
+    sizes = listed.select("rules", *keys).groupBy("rules", *(f"_k{i}" for i in range(len(rules)))).agg(
+        F.count("*").alias("n")).where("n > 1")
+    return sizes.groupBy("rules").agg(F.sum(pairs_among(F.col("n"))).alias("pairs"))
+
+
+def _signed(count: str) -> Column:
+    """A set's share in the size of the union: added for an odd number of rules, else taken off."""
+    return F.when(F.bit_count("rules") % 2 == 1, F.col(count)).otherwise(-F.col(count))
+
+
+def first_rule_counts(by_set: DataFrame) -> DataFrame:
+    """(match_key, pairs): pairs for which a rule is the first to hold, from ``pairs_by_rule_set``.
+
+    These are the pairs that the union gains with the rule, so they follow from the sets in which it
+    is the last one.
+    """
+    return by_set.groupBy(F.floor(F.log2("rules")).cast("int").alias("match_key")).agg(F.sum(_signed("pairs")).alias("pairs"))
 
-def pair_ids(pairs: DataFrame, extra=()) -> DataFrame:
-    return pairs.select("unique_id_l", "unique_id_r", *extra)
 
+_ID_BITS = 16  # ids per block when earlier records are counted
 
-def key_star_edges(records: DataFrame, rules=settings.EXACT_RULES, id_col: str = ID) -> DataFrame:
+
+def _count_after(rows: DataFrame, keys: list[str], early: Column) -> DataFrame:
+    """(keys, n): pairs with equal keys of an ``early`` record and a later one that isn't early.
+
+    Ids are unique, so a block of ids is small, and a hot key is counted block by block.
+    """
+    marked = rows.select(*keys, ID, F.shiftright(ID, _ID_BITS).alias("_block"), early.cast("bigint").alias("_early"))
+    inside = Window.partitionBy(*keys, "_block").orderBy(ID)
+    blocks = marked.withColumn("_seen", F.sum("_early").over(inside)).groupBy(*keys, "_block").agg(
+        F.sum((1 - F.col("_early")) * F.col("_seen")).alias("_inside"), F.sum("_early").alias("_early"),
+        F.sum(1 - F.col("_early")).alias("_late"))
+    before = F.sum("_early").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("_early")
+    return blocks.withColumn("_before", before).groupBy(*keys).agg(
+        F.sum(F.col("_inside") + F.col("_before") * F.col("_late")).alias("n"))
+
+
+def count_deterministic_pairs(records: DataFrame, rules=settings.EXACT_RULES, name: str = "name_cleaned",
+                              sparse_columns=SPARSE_COLUMNS) -> int:
+    """Number of different pairs in ``exact_key_matches`` and ``sparse_name_matches``, without listing them."""
+    exact = pairs_by_rule_set(records, rules).agg(F.sum(_signed("pairs"))).first()[0] or 0
+    # A record without the sparse columns can agree with another one only by the remaining rules.
+    open_rules = [rule for rule in rules if not set(rule.columns) & set(sparse_columns)]
+    held = reduce(lambda a, b: a + b, [F.when(_held(rule.columns, rule.non_empty), 1 << i).otherwise(0)
+                                       for i, rule in enumerate(open_rules)], F.lit(0))
+    sets = F.filter(F.sequence(F.lit(0), F.lit(2**len(open_rules) - 1)), lambda s: s.bitwiseAND(F.col("_held")) == s)
+    sparse = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in sparse_columns])
+    columns = list(dict.fromkeys(c for rule in open_rules for c in rule.columns))
+    listed = records.where(F.col(name).isNotNull()).withColumn("_held", held).select(
+        ID, F.col(name).alias("_name"), sparse.alias("_sparse"), *columns, F.explode(sets).alias("rules"))
+    keys = [F.when(F.col("rules").bitwiseAND(1 << i) != 0, F.struct(*rule.columns)).alias(f"_k{i}")
+            for i, rule in enumerate(open_rules)]
+    counted = _count_after(listed.select(ID, "_name", "_sparse", "rules", *keys),
+                           ["rules", "_name", *(f"_k{i}" for i in range(len(open_rules)))], F.col("_sparse"))
+    # Pairs that no other rule holds for: all by name, less those that agree on more.
+    return exact - (counted.agg(F.sum(_signed("n"))).first()[0] or 0)
+
+
+def key_star_edges(records: DataFrame, rules=settings.EXACT_RULES, id_col: str = ID,
+                   slice_rows: int = settings.SLICE_ROWS) -> DataFrame:
     """Edges that connect the same records as ``union_of_rules`` without listing every pair.
 
-    Per rule and key value, every record links to the smallest id holding that value: a key of
-    n records gives n - 1 edges instead of n(n-1)/2, so the graph grows linearly with the table
-    however hot a shared value is. Connected components of these edges equal those of the pairs.
+    Per rule and key value, every record links to the smallest id of its slice, and these to the
+    smallest id holding that value: a key of n records gives n - 1 edges instead of n(n-1)/2, and no
+    task meets all of them. Connected components of these edges equal those of the pairs.
     """
+    rules = list(rules)
+    hot = hot_keys(records, [rule.columns for rule in rules], slice_rows)
     parts = []
-    for rule in rules:
+    for i, rule in enumerate(rules):
         cols = list(rule.columns)
-        cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        side = _rule_side(rule)
-        if side is not None:
-            cond = cond & side
-        keyed = records.select(id_col, *cols).where(cond)
-        roots = keyed.groupBy(*cols).agg(F.min(id_col).alias("_root"))
-        parts.append(keyed.join(roots, cols).where(F.col(id_col) != F.col("_root")).select(
+        keyed = _sliced(records.select(id_col, *cols).where(_held(cols, rule.non_empty)), cols, hot, i, id_col)
+        firsts = keyed.groupBy(*cols, "slices", "slice").agg(F.min(id_col).alias("_root"))
+        of_key = firsts.where("slices > 1")
+        roots = of_key.groupBy(*cols).agg(F.min("_root").alias("_first"))
+        parts.append(keyed.join(firsts.drop("slices"), [*cols, "slice"]).select(
             F.col(id_col).alias("unique_id_l"), F.col("_root").alias("unique_id_r")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        parts.append(of_key.join(roots, cols).select(
+            F.col("_root").alias("unique_id_l"), F.col("_first").alias("unique_id_r")))
+    return reduce(lambda a, b: a.unionByName(b), parts).where("unique_id_l <> unique_id_r")

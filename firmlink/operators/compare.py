@@ -7,13 +7,12 @@ had term frequencies attached before pairing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink import settings
 from firmlink.functions.similarity import jaro_winkler
+from firmlink.session import snapshot
 from firmlink.settings import Comparison
 
 
@@ -21,21 +20,25 @@ def similarity(pairs: DataFrame, column: str = "name_cleaned", out: str = "simil
     return pairs.withColumn(out, jaro_winkler(F.col(f"{column}_l"), F.col(f"{column}_r")))
 
 
-def level(cmp: Comparison, left: Column, right: Column) -> Column:
-    """Agreement level: -1 either NULL, top equal, Jaro-Winkler bands (rounded to 9 places)."""
+def level(cmp: Comparison, left: Column, right: Column, similar: Column) -> Column:
+    """Agreement level: -1 either NULL, top equal, then the bands of ``similar`` (rounded to 9 places)."""
     expr = F.when(left.isNull() | right.isNull(), F.lit(-1)).when(left == right, F.lit(cmp.top))
     if not cmp.thresholds:
         return expr.otherwise(F.lit(0)).cast("int")
-    sim = F.round(jaro_winkler(left, right), 9)
+    sim = F.round(similar, 9)
     for i, t in enumerate(cmp.thresholds):
         expr = expr.when(sim >= F.lit(t), F.lit(cmp.top - 1 - i))
     return expr.otherwise(F.lit(0)).cast("int")
 
 
 def comparison_vectors(pairs: DataFrame, comparisons=settings.COMPARISONS) -> DataFrame:
-    """Add ``gamma_<c>`` for each comparison."""
-    return pairs.withColumns({
-        f"gamma_{c.column}": level(c, F.col(f"{c.column}_l"), F.col(f"{c.column}_r")) for c in comparisons})
+    """Add ``gamma_<c>`` for each comparison. All similarities of a pair are computed in one step."""
+    side = lambda c, s: F.col(f"{c.column}_{s}")
+    compared = pairs.withColumns({
+        f"_similar_{c.column}": jaro_winkler(side(c, "l"), side(c, "r")) for c in comparisons if c.thresholds})
+    return compared.withColumns({
+        f"gamma_{c.column}": level(c, side(c, "l"), side(c, "r"), F.col(f"_similar_{c.column}") if c.thresholds else F.lit(0))
+        for c in comparisons}).drop(*(f"_similar_{c.column}" for c in comparisons))
 
 
 def term_frequencies(records: DataFrame, columns=settings.COMPARED_COLUMNS) -> DataFrame:
@@ -51,11 +54,17 @@ def term_frequencies(records: DataFrame, columns=settings.COMPARED_COLUMNS) -> D
 
 
 def with_term_frequencies(records: DataFrame, tf: DataFrame, columns=settings.COMPARED_COLUMNS) -> DataFrame:
-    """Attach ``tf_<c>`` to every record, one join per column on the record table."""
-    out = records
+    """Attach ``tf_<c>`` to every record, one join per column on the record table.
+
+    Records without a value find no partner; the second key deals them out over all tasks.
+    """
+    tf, out = snapshot(tf, "term_frequencies"), records
     for c in columns:
-        t = tf.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("tf").alias(f"tf_{c}"))
-        out = out.join(t, out[c] == t[f"_v_{c}"], "left").drop(f"_v_{c}")
+        t = tf.where(F.col("column_name") == c).select(
+            F.col("value").alias("_value"), F.lit(0).cast("bigint").alias("_none"), F.col("tf").alias(f"tf_{c}"))
+        none = F.when(F.col(c).isNull(), F.col("unique_id")).otherwise(0)
+        out = out.withColumns({"_value": F.coalesce(F.col(c).cast("string"), F.lit("")), "_none": none}).join(
+            t, ["_value", "_none"], "left").drop("_value", "_none")
     return out
 
 
@@ -73,7 +82,3 @@ def levels_long(vectors: DataFrame, comparisons=settings.COMPARISONS) -> DataFra
 def level_grid(spark, comparisons=settings.COMPARISONS) -> DataFrame:
     rows = [(c.column, lvl) for c in comparisons for lvl in c.levels]
     return spark.createDataFrame(rows, "comparison string, level int")
-
-
-def any_null(cols) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])

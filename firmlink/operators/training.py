@@ -5,8 +5,7 @@
 * m: expectation-maximisation over blocked pairs. With u fixed, a pair's term-frequency
   weight is a constant, so the pairs are reduced once on Spark to a histogram keyed by the
   comparison vector and the term frequencies of its exact levels. Every EM round then works on
-  that histogram, which is exact; it is small, and only when it is small enough is it taken to
-  the driver; otherwise each round is one Spark aggregation over the cached histogram.
+  that histogram, which is exact, by one Spark aggregation over the written table.
 """
 
 from __future__ import annotations
@@ -57,11 +56,10 @@ def sample_size(max_pairs: int = settings.MAX_SAMPLED_PAIRS) -> int:
     return r
 
 
-def estimate_prior(records: DataFrame, recall: float = settings.DETERMINISTIC_RECALL,
-                   slice_rows: int = settings.SLICE_ROWS) -> DataFrame:
+def estimate_prior(records: DataFrame, recall: float = settings.DETERMINISTIC_RECALL) -> DataFrame:
     """One row: records, deterministic_pairs and the prior match probability."""
     n = records.count()
-    d = blocking.deterministic_pairs(records, slice_rows).count()
+    d = blocking.count_deterministic_pairs(records)
     spark = records.sparkSession
     prior = None
     if n >= 2:
@@ -219,7 +217,7 @@ def train_model(records_tf: DataFrame, records: DataFrame | None = None, compari
     The final m of a level is the median over the sessions that estimated it.
     """
     base = records if records is not None else records_tf
-    prior = estimate_prior(base, slice_rows=slice_rows).first()["prior"]
+    prior = estimate_prior(base).first()["prior"]
     if prior is None:  # fewer than two records: there is no pair that the model could score
         prior = settings.PRIOR_CLAMP
     u = u_dict(estimate_u(base, comparisons))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +86,7 @@ def info_attribute_matching(spark: SparkSession, base: str) -> DataFrame:
     parsed = info_fn.parse_info(F.col("info"))
     with_info = records.withColumns({
         "industry": parsed.getField("industry"),
-        "employee_band": parsed.getField("employees"),
+        "employee_band": info_fn.employee_band(parsed.getField("employees")),
     })
     model = training.train_model(linkage_input(with_info, INFO_COMPARISONS), with_info, INFO_COMPARISONS)
     return _model_frame(spark, model)
@@ -125,7 +123,3 @@ def score_pairs(spark: SparkSession, base: str) -> DataFrame:
 def match_weight_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Scored candidate pairs per whole-number match weight bin."""
     return scoring.match_weight_histogram(score_pairs(spark, base))
-
-
-def prior_weight(prior: float) -> float:
-    return math.log2(prior / (1.0 - prior))

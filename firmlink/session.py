@@ -62,7 +62,3 @@ def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
