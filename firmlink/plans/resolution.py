@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from firmlink import settings
 from firmlink.functions.counts import pairs_among
-from firmlink.operators import blocking, clustering, golden
+from firmlink.operators import blocking, clustering, golden, profiles, stable_ids
+from firmlink.operators.ids import assign_unique_id
 from firmlink.plans import model as model_plans
 from firmlink.plans.staging import staged
 from firmlink.session import snapshot, table_path
@@ -196,12 +197,46 @@ def conform_cluster_rows(spark: SparkSession, base: str) -> DataFrame:
     return golden.conform_cluster_rows(records.join(model_clusters(records, scored), "unique_id"))
 
 
-def resolve_with_saved_model(spark: SparkSession, base: str) -> DataFrame:
-    """Golden records of the clusters made with the latest saved model instead of retraining."""
+def _resolved_with_saved_model(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The written cluster table and golden records of the latest saved model."""
     records, scored = _saved_scored(spark, base)
     rows = golden.conform_cluster_rows(records.join(model_clusters(records, scored), "unique_id"))
     rows = write_clusters(rows, table_path(spark, "saved_model/" + CLUSTERS_TABLE))
-    return write_final(golden.golden_records(golden.cluster_values(rows)), table_path(spark, "saved_model/" + FINAL_TABLE))
+    return rows, write_final(golden.golden_records(golden.cluster_values(rows)),
+                             table_path(spark, "saved_model/" + FINAL_TABLE))
+
+
+def resolve_with_saved_model(spark: SparkSession, base: str) -> DataFrame:
+    """Golden records of the clusters made with the latest saved model instead of retraining."""
+    return _resolved_with_saved_model(spark, base)[1]
+
+
+def company_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Golden records with industry, size, country, founding year, logos and tags; written as a table."""
+    rows, final = _resolved_with_saved_model(spark, base)
+    path = table_path(spark, "saved_model/company_profiles")
+    profiles.with_profiles(final, rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cluster_id_history(spark: SparkSession, base: str, runs: int = 5) -> DataFrame:
+    """For each cluster of today, the ids that its records had while the landing table grew.
+
+    Run k sees the first k-th part of all arrivals. Record ids and cleaned names don't depend on
+    later arrivals, so the table is staged once.
+    """
+    records = staged(spark, base)
+    _, model = model_plans.saved_model(spark, base)
+    arrivals = assign_unique_id(records.select("ingest_seq").distinct(), out="place")
+    last = arrivals.count()
+    clusters = []
+    for run in range(1, runs + 1):
+        seen = arrivals.where(F.col("place") == -(-run * last // runs)).first()
+        known = records.where(F.col("ingest_seq") <= (seen["ingest_seq"] if seen else 0))
+        scored = snapshot(model_plans.scored_pairs(model_plans.linkage_input(known), model).select(
+            "unique_id_l", "unique_id_r", "match_probability"))
+        clusters.append(model_clusters(known, scored))
+    return stable_ids.id_history(clusters)
 
 
 def resolve(spark: SparkSession, base: str, tables_prefix: str = "resolved/") -> dict:
