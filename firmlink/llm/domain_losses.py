@@ -4,84 +4,108 @@ Both models are bigram models over one vocabulary, counted over all target texts
 texts. A text's score is its mean loss per word under the target model less that under the general
 model: below zero it reads like the target.
 
-A word or word pair enters the models when it makes up at least a stated share of all words. So
-there can be no more than one over that share of them, at any corpus size, and the tables that
-each task gets are bounded without a cap. All other words count as one unknown word, all other
-pairs fall back on the single word, and the chances after each word still add up to one.
+Every word and every pair of words counts, however rare, so the models grow with the texts and stay
+tables. A pair's chance is its own share after the first word, mixed with the second word's chance
+alone. That makes a text's loss a sum of one part per word and one per pair:
+
+    -log P(w | v) = -log P(w) + log(1 + n(v) / BACKOFF_WORDS) - log(1 + n(v, w) / (BACKOFF_WORDS P(w)))
+
+So each text's different words and pairs are joined to their counts, and the parts are added up.
+Words and pairs are known by 64-bit hashes. Rows of very common ones are dealt into slices.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.llm.texts import WORD, documents, map_texts
+from firmlink.llm.texts import Memo, count_words, documents
 from firmlink.session import snapshot
 from firmlink.sources.tables import table
 
-#: Least share of all words: at most 200,000 words and 500,000 pairs pass.
-WORD_SHARE = 5e-6
-PAIR_SHARE = 2e-6
 #: Words that the single-word model weighs as much as in the chances after a word.
 BACKOFF_WORDS = 50.0
+#: A word or pair with more than one in so many of all words is dealt into slices of that size.
+SLICES = 2000
+#: Words that a task looks at together.
+PORTION = 500_000
 
 
+@dataclass
 class DomainModels:
-    """Losses of both models. Word ids are places in ``words``; one more stands for all others."""
-
-    def __init__(self, words: list[str], word_counts: np.ndarray, totals: np.ndarray,
-                 pairs: np.ndarray, pair_counts: np.ndarray):
-        self.ids = {word.encode(): i for i, word in enumerate(words)}
-        self.unknown = size = len(words)
-        known = word_counts.reshape(-1, 2).astype(float)
-        counts = np.vstack([known, totals - known.sum(0)])
-        order = np.argsort(pairs)
-        self.pairs, pair_counts = pairs[order], pair_counts.reshape(-1, 2)[order].astype(float)
-        before, word = self.pairs // (size + 1), self.pairs % (size + 1)
-        chances = (counts + 1) / (totals + size + 1)
-        paired = np.stack([np.bincount(before, pair_counts[:, m], size + 1) for m in (0, 1)], 1)
-        history = np.maximum(counts, paired)
-        left_over = (BACKOFF_WORDS + history - paired) / (BACKOFF_WORDS + history)
-        self.word_losses, self.backoff_losses = -np.log(chances), -np.log(left_over)
-        self.pair_losses = -np.log(pair_counts / (BACKOFF_WORDS + history[before]) + left_over[before] * chances[word])
-
-    def word_ids(self, text: str) -> np.ndarray:
-        find, unknown = self.ids.get, self.unknown
-        return np.array([find(word, unknown) for word in text.encode().split()], np.int64)
-
-    def losses(self, text: str) -> tuple[int, float | None, float | None]:
-        """Number of words, and mean loss per word under the target and the general model."""
-        ids = self.word_ids(text)
-        if not len(ids):
-            return 0, None, None
-        losses = self.word_losses[ids]
-        if len(ids) > 1:
-            codes = ids[:-1] * (self.unknown + 1) + ids[1:]
-            at = np.minimum(np.searchsorted(self.pairs, codes), max(len(self.pairs) - 1, 0))
-            known = self.pairs[at] == codes if len(self.pairs) else np.zeros(len(codes), bool)
-            losses[1:] += self.backoff_losses[ids[:-1]]
-            losses[1:][known] = self.pair_losses[at[known]]
-        return len(ids), *map(float, losses.mean(0))
-
-
-def _count_pairs(texts: DataFrame, words: list[str]) -> DataFrame:
-    """(pair, n): pairs of vocabulary words in each batch of texts; other words break a pair."""
+    """Counts in the target and in all texts.
+
+    ``counts`` has a row per word and per pair: key, target, general, and two more counts, which are
+    those before another word for a word, and those of the second word for a pair. ``common`` has
+    the slices of common keys. ``sizes`` are the words of both kinds of texts, and one for each
+    different word and for all unseen ones together.
+    """
+
+    counts: DataFrame
+    common: DataFrame
+    sizes: dict[str, float]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Texts with words, as their first column and the hashes of their words."""
+    hash_of = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True))
+    portion, size = [], 0
+    for batch in batches:
+        for text_key, text in zip(batch.column(0), batch.column(1)):
+            words = (text.as_py() or "").encode().split()
+            if words:
+                portion.append((text_key.as_py(), np.fromiter(map(hash_of.__getitem__, words), np.int64, len(words))))
+                size += len(words)
+            if size >= PORTION:
+                yield portion
+                portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _entries(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Different words and pairs: key, (second) word, times, and times before another word.
+
+    The key of a word is the word itself.
+    """
+    words = np.concatenate(texts)
+    followed = np.ones(len(words), bool)
+    followed[np.cumsum([len(text) for text in texts]) - 1] = False
+    keys, place, times = np.unique(words, return_inverse=True, return_counts=True)
+    first, second = words[:-1][followed[:-1]], words[1:][followed[:-1]]
+    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ((mixed ^ (mixed >> np.uint64(29))) + second.view(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    pairs, at, pair_times = np.unique(mixed.view(np.int64), return_index=True, return_counts=True)
+    return [np.concatenate(parts) for parts in (
+        (keys, pairs), (keys, second[at]), (times, pair_times),
+        (np.bincount(place[followed], minlength=len(keys)), np.zeros(len(pairs), np.int64)))]
+
+
+def _count(texts: DataFrame) -> DataFrame:
+    """(key, word, times, followed) of each portion of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, size = {word.encode(): i for i, word in enumerate(words)}, len(words) + 1
-        for batch in batches:
-            codes = []
-            for text in batch.column(0):
-                found = np.array([ids.get(w, -1) for w in (text.as_py() or "").encode().split()], np.int64)
-                both = (found[:-1] >= 0) & (found[1:] >= 0)
-                codes.append(found[:-1][both] * size + found[1:][both])
-            pairs, counts = np.unique(np.concatenate(codes or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(counts, pa.int64())], ["pair", "n"])
+        for portion in _portions(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in _entries([words for _, words in portion])],
+                                             ["key", "word", "times", "followed"])
+
+    return texts.select(F.lit(0).cast("bigint"), texts.columns[0]).mapInArrow(
+        run, "key bigint, word bigint, times bigint, followed bigint")
 
-    return texts.mapInArrow(run, "pair bigint, n bigint")
+
+def _look_up(rows: DataFrame, counts: DataFrame, common: DataFrame, key: str, by: str) -> DataFrame:
+    """``rows`` left-joined to ``counts`` on ``key``. Rows of a common key are dealt by column ``by``."""
+    slices = F.coalesce("slices", F.lit(1).cast("bigint"))
+    known = F.broadcast(common.withColumnRenamed("key", key))
+    dealt = rows.join(known, key, "left").withColumn("slice", F.pmod(F.xxhash64(by), slices)).drop("slices")
+    repeated = counts.join(known, key, "left").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1))).drop("slices")
+    return dealt.join(repeated, [key, "slice"], "left").drop("slice")
 
 
 def learn_models(texts: DataFrame, target: DataFrame) -> DomainModels:
@@ -89,30 +113,50 @@ def learn_models(texts: DataFrame, target: DataFrame) -> DomainModels:
 
     ``target`` holds texts that are in ``texts``, too. Either may be empty.
     """
-    split = lambda df: df.select(F.explode(F.regexp_extract_all(df.columns[0], F.lit(WORD), F.lit(0))).alias("word"))
-    count = lambda df, key: df.groupBy(key).agg(F.sum("n").alias("n")) if "n" in df.columns else df.groupBy(key).agg(F.count("*").alias("n"))
-
-    def both(key: str, of_target: DataFrame, of_all: DataFrame) -> DataFrame:
-        marked = count(of_target, key).select(key, F.col("n").alias("target"), F.lit(0).alias("general")).unionByName(
-            count(of_all, key).select(key, F.lit(0).alias("target"), F.col("n").alias("general")))
-        return snapshot(marked.groupBy(key).agg(F.sum("target").alias("target"), F.sum("general").alias("general")), "counts")
-
-    words = both("word", split(target), split(texts))
-    totals = words.agg(F.sum("target"), F.sum("general")).first()
-    totals = np.array([n or 0 for n in totals], float)
-    common = words.where(F.col("general") >= F.lit(max(1.0, WORD_SHARE * float(totals[1])))).orderBy("word").collect()
-    vocabulary = [row["word"] for row in common]
-    pairs = both("pair", _count_pairs(target, vocabulary), _count_pairs(texts, vocabulary)).where(
-        F.col("general") >= F.lit(max(1.0, PAIR_SHARE * float(totals[1])))).collect()
-    of = lambda rows: np.array([(row["target"], row["general"]) for row in rows], np.int64)
-    return DomainModels(vocabulary, of(common), totals, np.array([row["pair"] for row in pairs], np.int64), of(pairs))
+    none = F.lit(0).cast("bigint")
+    both = _count(texts).select("key", "word", none.alias("target"), F.col("times").alias("general"),
+                                none.alias("target_2"), F.col("followed").alias("general_2")).unionByName(
+        _count(target).select("key", "word", F.col("times").alias("target"), none.alias("general"),
+                              F.col("followed").alias("target_2"), none.alias("general_2")))
+    columns = ["target", "general", "target_2", "general_2"]
+    counted = snapshot(both.groupBy("key", "word").agg(*(F.sum(c).alias(c) for c in columns)), "counts")
+    words, pairs = counted.where("key = word").drop("word"), counted.where("key <> word")
+    total = words.agg(F.sum("target").alias("target"), F.sum("general").alias("general"), F.count("*").alias("words")).first()
+    sizes = {model: float((total[model] or 0) + total["words"] + 1) for model in ("target", "general")}
+    slices = F.floor(F.col("general") * SLICES / F.lit(float(total["general"] or 1))) + 1
+    common = counted.select("key", slices.cast("bigint").alias("slices")).where("slices > 1")
+    second = words.select(F.col("key").alias("word"), F.col("target").alias("target_2"), F.col("general").alias("general_2"))
+    pairs = _look_up(pairs.select("key", "word", "target", "general"), second, common, "word", "key").drop("word")
+    return DomainModels(words.unionByName(pairs), common, sizes)
+
+
+def _loss(model: str, size: float) -> Column:
+    """What a text's word or pair adds to its loss, from its times in the text and its counts."""
+    count, count_2 = (F.coalesce(F.col(c), F.lit(0)) for c in (model, f"{model}_2"))
+    word = F.col("times") * -F.log((count + 1) / size) + F.col("followed") * F.log1p(count_2 / BACKOFF_WORDS)
+    pair = F.col("times") * -F.log1p(count * size / (BACKOFF_WORDS * (count_2 + 1)))
+    return F.sum(F.when(F.col("is_word"), word).otherwise(pair))
 
 
 def score_texts(docs: DataFrame, models: DomainModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_words, target_loss, general_loss, score) for every row; no losses for a text without words."""
-    scored = map_texts(docs, lambda: models.losses, "n_words bigint, target_loss double, general_loss double",
-                       id_col, text_col)
-    return scored.withColumn("score", F.col("target_loss") - F.col("general_loss"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
+            entries = [_entries([words]) for _, words in portion]
+            key, word, times, followed = map(np.concatenate, zip(*entries))
+            text_key = np.repeat(np.array([text_key for text_key, _ in portion], np.int64), [len(e[0]) for e in entries])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (text_key, key, key == word, times, followed)],
+                                             ["text_key", "key", "is_word", "times", "followed"])
+
+    text_key = F.xxhash64(text_col).alias("text_key")
+    entries = docs.select(text_key, text_col).mapInArrow(
+        run, "text_key bigint, key bigint, is_word boolean, times bigint, followed bigint")
+    # Rows with equal texts are added up together, which leaves the means as they are.
+    size = F.sum(F.when(F.col("is_word"), F.col("times")))
+    losses = _look_up(entries, models.counts, models.common, "key", "text_key").groupBy("text_key").agg(
+        *((_loss(model, models.sizes[model]) / size).alias(f"{model}_loss") for model in ("target", "general")))
+    return docs.select(id_col, text_key, count_words(F.col(text_col)).alias("n_words")).join(losses, "text_key", "left").select(
+        id_col, "n_words", "target_loss", "general_loss", (F.col("target_loss") - F.col("general_loss")).alias("score"))
 
 
 def document_losses(spark: SparkSession, base: str) -> DataFrame:

@@ -201,10 +201,26 @@ def test_losses_prefer_the_target_and_add_up(spark):
     found = by_id(domain_losses.score_texts(docs, models))
     assert all(found[i]["score"] < 0 for i in range(40)) and all(found[i]["score"] > 0 for i in range(40, 80))
     assert found[80]["n_words"] == 0 and found[80]["score"] is None
-    for before in ["a", "d", "unseen"]:  # chances of all words after one word, unknown ones included
-        chances = np.zeros(2)
-        for word in ["a", "b", "c", "d", "e", "unseen"]:
-            _, *pair = models.losses(f"{before} {word}")
-            _, *alone = models.losses(before)
-            chances += np.exp(np.array(alone) - 2 * np.array(pair))
+    words = ["a", "b", "c", "d", "e", "unseen"]
+    alone = by_id(domain_losses.score_texts(documents(spark, words), models))
+    pairs = by_id(domain_losses.score_texts(documents(spark, [f"{a} {b}" for a in words for b in words]), models))
+    losses = lambda row: np.array([row["target_loss"], row["general_loss"]])
+    for i in range(6):  # chances of all words after one word, unknown ones included
+        chances = sum(np.exp(losses(alone[i]) - 2 * losses(pairs[6 * i + j])) for j in range(6))
         assert chances == pytest.approx([1, 1])
+
+
+def test_losses_count_rare_words_and_pairs(spark):
+    from math import log
+
+    # Made up: "quay" and "berth" are rare in all texts and stand in the target only.
+    texts = ["quay berth quay berth"] + ["a b " * 500_000] * 2
+    docs = documents(spark, texts)
+    models = domain_losses.learn_models(docs.select("text"), docs.where("doc_id = 0").select("text"))
+    found = by_id(domain_losses.score_texts(docs, models))
+    counts = {"target": (4, 2, 2), "general": (2_000_004, 2, 2)}
+    for model, (total, quay, berth) in counts.items():
+        chance = lambda n: (n + 1) / (total + 4 + 1)
+        after = lambda pair, before, word: (pair + 50 * chance(word)) / (before + 50)
+        loss = -log(chance(quay)) - 2 * log(after(2, 2, berth)) - log(after(1, 1, quay))
+        assert found[0][f"{model}_loss"] == pytest.approx(loss / 4)
