@@ -1,0 +1,143 @@
+"""Deletes passages that stand in an earlier document, too, wherever in a line they start or end.
+
+A passage is any row of enough words. It is repeated from end to end exactly if each of its shortest
+passages, the windows of just enough words, is repeated. The first copy of a window in the order of
+the documents stays, and the words of all later ones go.
+
+Few windows are repeated, so few are compared. A window is represented by the least hash among its
+runs of half as many words. Equal windows have equal ones, and neighbours mostly share theirs. Only
+windows whose representative occurs more than once are listed and compared as a whole.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from itertools import compress
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from firmlink.llm.repeated_lines import MIN_WORDS, _key
+from firmlink.llm.texts import Memo, documents, map_texts
+from firmlink.session import snapshot
+
+_DOC = ["id", "mixed"]  # a document is known by its id and the hash of its text
+_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: A word with the white space behind it; the first one also has what stands before it.
+_PART = re.compile(rb"(?:\A[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
+
+
+def _word_hasher():
+    hash_of = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
+
+    def hashes(text: str) -> np.ndarray:
+        words = text.encode().split()
+        return np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words))
+
+    return hashes
+
+
+def _run_hashes(words: np.ndarray, size: int, factor: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, put together from runs of 1, 2, 4, ... words."""
+    count = len(words) - size + 1
+    found, at, runs, width = np.zeros(count, np.uint64), 0, words, 1
+    while True:
+        if size & width:
+            found = (found ^ runs[at:at + count]) * np.uint64(factor)
+            found ^= found >> np.uint64(29)
+            at += width
+        if at == size:
+            return found
+        runs = (runs[:-width] * np.uint64(factor)) ^ (runs[width:] >> np.uint64(31)) ^ (runs[width:] << np.uint64(33))
+        width *= 2
+
+
+def _representatives(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of half a window, and the least of them in each window."""
+    half = (min_words + 1) // 2
+    runs = _run_hashes(words, half, _FACTORS[0])
+    least, width, size = runs, 1, min_words - half + 1
+    while width < size:
+        step = min(width, size - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return runs, least
+
+
+def _later_windows(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, mixed, starts): documents with later copies of windows, each by the place of its first word."""
+    known = docs.select(F.struct(*_key(id_col, text_col)).alias("doc"), F.col(text_col).alias("text"))
+
+    def start():
+        hashes = _word_hasher()
+
+        def describe(text: str) -> tuple[list[dict]]:
+            words = hashes(text)
+            if len(words) < min_words:
+                return ([],)
+            runs, least = _representatives(words, min_words)
+            found, times = np.unique(runs[np.isin(runs, least)], return_counts=True)
+            return ([{"run": run, "times": n} for run, n in zip(found.view(np.int64).tolist(), times.tolist())],)
+
+        return describe
+
+    runs = snapshot(map_texts(known, start, "runs array<struct<run:bigint,times:int>>", "doc", "text").select(
+        "doc.*", F.inline("runs")), "runs")
+    repeated = snapshot(runs.groupBy("run").agg(F.sum("times").alias("times")).where("times > 1").select("run"), "repeated")
+    of_doc = runs.join(repeated, "run").groupBy(*_DOC).agg(F.collect_set("run").alias("runs"))
+
+    @F.pandas_udf("array<struct<start:int,window:bigint,window_2:bigint>>")
+    def windows(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        hashes = _word_hasher()
+
+        def listed(text: str, runs: np.ndarray) -> list[dict]:
+            words = hashes(text)
+            places = np.flatnonzero(np.isin(_representatives(words, min_words)[1].view(np.int64), runs))
+            both = (_run_hashes(words, min_words, factor).view(np.int64)[places].tolist() for factor in _FACTORS)
+            return [{"start": a, "window": b, "window_2": c} for a, b, c in zip(places.tolist(), *both)]
+
+        return pd.Series([listed(*row) for row in zip(texts, runs)], dtype=object)
+
+    listed = snapshot(known.select("doc.*", "text").join(of_doc, _DOC).select(
+        *_DOC, F.inline(windows("text", "runs"))), "windows")
+    same, position = ["window", "window_2"], F.struct(*_DOC, "start")
+    first = snapshot(listed.groupBy(*same).agg(F.min(position).alias("first"), F.count("*").alias("times")).where(
+        "times > 1").drop("times"), "first")
+    return listed.join(first, same).where(position > F.col("first")).groupBy(*_DOC).agg(F.collect_set("start").alias("starts"))
+
+
+def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
+                             text_col: str = "text") -> DataFrame:
+    """``docs`` with the same rows and columns, their texts without later copies of passages.
+
+    A word goes with the white space behind it. A text that repeats earlier ones from end to end
+    becomes empty; NULL stays NULL. Rows that repeat both id and text get the same text.
+    """
+    @F.pandas_udf(StringType())
+    def without(texts: pd.Series, starts: pd.Series) -> pd.Series:
+        def rest(text: str | None, starts: np.ndarray | None) -> str | None:
+            if text is None or starts is None:
+                return text
+            parts = _PART.findall(text.encode())
+            gone = np.zeros(len(parts) + 1, int)
+            np.add.at(gone, starts, 1)
+            np.add.at(gone, starts + min_words, -1)
+            return b"".join(compress(parts, np.cumsum(gone) == 0)).decode()
+
+        return pd.Series([rest(*row) for row in zip(texts, starts)], dtype=object)
+
+    copies = _later_windows(docs, min_words, id_col, text_col)
+    id_key, text_key = _key(id_col, text_col)
+    joined = docs.alias("docs").join(copies.alias("copies"), (id_key == F.col("copies.id")) & (
+        text_key == F.col("copies.mixed")), "left")
+    text = without(F.col(f"docs.{text_col}"), F.col("copies.starts"))
+    return joined.select(*(text.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text without passages of fifty words or more that an earlier one has, too."""
+    return delete_repeated_passages(documents(spark, base).select("doc_id", "text"))

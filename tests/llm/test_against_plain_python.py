@@ -12,7 +12,7 @@ import pytest
 
 from firmlink.llm import (
     credentials, domain_losses, exact_copies, piece_counts, piece_encoding, quality_grades, quality_votes,
-    repeated_lines, shingle_links, source_mixing,
+    repeated_lines, repeated_passages, shingle_links, source_mixing,
 )
 from firmlink.llm.vocabulary import SPACE, default_path, read_vocabulary
 
@@ -80,6 +80,29 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
     assert found[40]["text"] is None
 
 
+@pytest.mark.parametrize("min_words", [1, 6, 7, 50])
+def test_repeated_passages_equal_a_search_of_all_windows(spark, min_words):
+    draw = random.Random(4)
+    pool = [[f"w{draw.randrange(300)}" for _ in range(70)] for _ in range(6)]
+    texts = []
+    for i in range(40):  # passages that start and end inside lines
+        words = [f"own{i}", *draw.choice(pool)[draw.randint(0, 9):], f"own{i}", *draw.choice(pool)[:draw.randint(5, 70)], "a", "a"]
+        texts.append("".join(word + draw.choice([" ", " ", " ", "\n", " \n\n"]) for word in words))
+    texts += [None, "", "b " * 120]
+    seen, expected = set(), []
+    for text in texts:
+        words, gone = (text or "").split(), set()
+        for start in range(len(words) - min_words + 1):
+            window = tuple(words[start:start + min_words])
+            if window in seen:
+                gone.update(range(start, start + min_words))
+            seen.add(window)
+        expected.append([word for place, word in enumerate(words) if place not in gone])
+    found = by_id(repeated_passages.delete_repeated_passages(documents(spark, texts), min_words))
+    assert [(found[i]["text"] or "").split() for i in range(len(texts))] == expected
+    assert found[40]["text"] is None
+
+
 @pytest.mark.parametrize("slice_texts", [5, 1000])
 def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, slice_texts):
     monkeypatch.setattr(shingle_links, "SLICE", slice_texts)

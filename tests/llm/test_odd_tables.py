@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from firmlink.llm import (
     credentials, domain_losses, exact_copies, piece_counts, piece_encoding, quality_grades, quality_votes,
-    repeated_lines, shingle_links, source_mixing,
+    repeated_lines, repeated_passages, shingle_links, source_mixing,
 )
 from firmlink.llm.vocabulary import default_path, read_vocabulary
 
@@ -25,6 +25,7 @@ MAPPED = {
     "mix": source_mixing.mix,
     "credentials": credentials.find_credentials,
     "lines": repeated_lines.delete_repeated_lines,
+    "passages": repeated_passages.delete_repeated_passages,
     "links": shingle_links.link_texts,
     "losses": lambda d: domain_losses.score_texts(d, domain_losses.learn_models(d.select("text"), d.limit(0).select("text"))),
     "grades": lambda d: quality_grades.grade_texts(
