@@ -27,7 +27,7 @@ BY_FORM = {
 #: Kinds that count only in company. A random-looking string has a digit, a capital and a small letter.
 IN_COMPANY = {
     "identifier": r"""(?ai:client_?id|access_?id|account|user(?:name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
-    "random": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}",
+    "random": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}",
     "endpoint": r"""(?:https?|postgres|mysql|redis|mongodb|amqp|ftp)://[^\s"'<>]+""",
 }
 KINDS = [*BY_FORM, *IN_COMPANY]

@@ -194,6 +194,13 @@ def test_credentials_are_linked_within_a_scope(spark):
     assert found[3]["base_sha256"] == hashlib.sha256(b"access:3:23").hexdigest()
 
 
+def test_an_unquoted_secret_is_found_beside_its_access_key(spark):
+    key, secret = "AKIA" + "Q1W2E3R4T5Y6U7I8", "aB3dE5gH7j/K9mN1pQ3sT5uV7wX9yZ1aB3dE5+gH"  # both made up
+    text = f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={secret}\n"
+    secrets = by_id(credentials.find_credentials(documents(spark, [text])))[0]["secrets"]
+    assert [text[s["start"]:s["end"]] for s in secrets] == [key, secret]
+
+
 def test_grades_on_held_out_texts(spark):
     draw = random.Random(11)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(4))
