@@ -25,8 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.llm.texts import Memo, documents, map_texts
+from firmlink.llm.texts import Memo, document_key, documents, map_texts
 from firmlink.operators.clustering import connected_components
+from firmlink.operators.ids import assign_unique_id
 from firmlink.session import snapshot
 
 MISSED = 1e-9  # chance that a pair at the threshold shares no key
@@ -178,12 +179,14 @@ def link_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str =
     text without words links with nothing and is its own component, and rows without an id take
     their component from others only.
     """
-    described = snapshot(map_texts(docs, _key_maker(width, percent / 100),
-                                   "n_shingles bigint, digest binary, keys array<bigint>", id_col, text_col).withColumnRenamed(
-        id_col, "doc_id"), "described")
+    named = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    described = snapshot(map_texts(named, _key_maker(width, percent / 100),
+                                   "n_shingles bigint, digest binary, keys array<bigint>", "doc", "text").select(
+        F.col("doc.id").alias("doc_id"), "doc", "n_shingles", "digest", "keys"), "described")
+    # An id may stand for several texts, so texts have numbers of their own, in the order of their smallest ids.
     texts = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("text_id"), F.first("keys").alias("keys"))
-    texts = snapshot(texts, "texts")
+        F.min("doc").alias("doc"), F.first("keys").alias("keys")).withColumn("least_id", F.col("doc.id"))
+    texts = assign_unique_id(texts, ["least_id", "digest"], "text_id")
     keys = texts.select("text_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("text_id").alias("root"), F.count("*").alias("texts")).where("texts > 1")
     blocks = snapshot(_components(keys.join(shared, "key").select("text_id", "root").distinct()), "blocks")
@@ -192,7 +195,7 @@ def link_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str =
         shingles_of = Shingler(width)
         return lambda text: (shingles_of(text).tobytes(),)
 
-    in_block = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).alias("text")).join(blocks, "text_id")
+    in_block = named.join(blocks.join(texts.select("doc", "text_id"), "text_id"), "doc")
     sizes = blocks.groupBy("root").agg(F.count("*").alias("texts"))
     members = map_texts(in_block.select(F.struct("text_id", F.col("root").alias("block")).alias("of"), "text"),
                         start, "shingles binary", "of", "text").select("of.*", "shingles").dropDuplicates(["text_id"])
@@ -209,8 +212,10 @@ def link_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str =
     large = members.where("slices > 1")
     if large.limit(1).count():
         roots = _components(links.unionByName(_join_across(large, roots, slice_of, percent)))
-    component = described.join(texts.select("digest", "text_id"), "digest", "left").join(roots, "text_id", "left")
-    return component.select("doc_id", "n_shingles", F.coalesce("root", "text_id", "doc_id").alias("component_id"))
+    of_root = texts.select(F.col("text_id").alias("root"), F.col("least_id").alias("root_id"))
+    components = texts.select("digest", "text_id", "least_id").join(roots, "text_id", "left").join(of_root, "root", "left")
+    component = described.join(components.select("digest", F.coalesce("root_id", "least_id").alias("root_id")), "digest", "left")
+    return component.select("doc_id", "n_shingles", F.coalesce("root_id", "doc_id").alias("component_id"))
 
 
 def _join_across(large: DataFrame, roots: DataFrame, slice_of, percent: int) -> DataFrame:

@@ -129,6 +129,13 @@ def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, slice_texts):
         i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    docs = spark.createDataFrame([(4, one), (4, other), (7, one + " end"), (8, other + " end"), (9, "c")], "doc_id bigint, text string")
+    found = by_id(shingle_links.link_texts(docs, 3, 80))
+    assert {i: row["component_id"] for i, row in found.items()} == {4: 4, 7: 4, 8: 4, 9: 9}
+
+
 def test_quality_counts_and_verdicts(spark):
     draw = random.Random(7)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(draw.randint(3, 8)))
