@@ -23,7 +23,7 @@ from firmlink.llm.vocabulary import SPACE, Vocabulary, chunk_pattern, default_pa
 class PieceCodec:
     """``encode`` and ``decode`` as the sentencepiece library does them, without sampling."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, memo_limit: int = 500_000):
         self.vocabulary = vocabulary
         self.scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
         made = {piece for piece in self.scores if self.merged(piece) == [piece]}  # merging makes no others
@@ -34,10 +34,9 @@ class PieceCodec:
         self.shorter = {piece: next((piece[:size] for size in range(len(piece) - 1, 1, -1) if piece[:size] in made), piece[0])
                         for piece in made if len(piece) > 1}
         self.chunks = re.compile(chunk_pattern(self.scores))
-        self.fits = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [*pair])
-        self.ids_of = Memo(self._encode_chunk)
-        self.ids_of_piece = Memo(self._ids_of_unknown, 2 * len(self.scores) + 100_000)
-        self.ids_of_piece.update((piece, (i,)) for piece, (i, _) in vocabulary.pieces.items())
+        self.fits = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [*pair], memo_limit)
+        self.ids_of = Memo(self._encode_chunk, memo_limit)
+        self.ids_of_piece = {piece: (i,) for piece, (i, _) in vocabulary.pieces.items()}
         self.surfaces = self._surfaces()
         self.opens_with_space = {i for piece, (i, _) in vocabulary.pieces.items() if piece[0] == SPACE}
 
@@ -75,7 +74,8 @@ class PieceCodec:
                 piece = shorter.get(piece)
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.ids_of_piece.__getitem__, self.split(chunk))))
+        known = self.ids_of_piece
+        return tuple(chain.from_iterable(known.get(piece) or self._ids_of_unknown(piece) for piece in self.split(chunk)))
 
     def _ids_of_unknown(self, character: str) -> list[int]:
         if self.vocabulary.bytes:

@@ -17,11 +17,11 @@ from __future__ import annotations
 import hashlib
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from firmlink.llm.texts import map_texts
+from firmlink.llm.texts import documents, map_texts
 from firmlink.operators.ids import assign_unique_id
 from firmlink.session import snapshot
 
@@ -135,3 +135,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
         text_key == F.col("copies.mixed")), "left")
     text = _without_runs(F.col(f"docs.{text_col}"), F.col("copies.runs.start"), F.col("copies.runs.size"))
     return joined.select(*(text.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text without runs of lines with fifty words or more that an earlier one has, too."""
+    return delete_repeated_lines(documents(spark, base).select("doc_id", "text"))

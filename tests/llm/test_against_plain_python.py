@@ -12,7 +12,7 @@ import pytest
 
 from firmlink.llm import (
     credentials, domain_losses, exact_copies, piece_counts, piece_encoding, quality_grades, quality_votes,
-    repeated_lines, repeated_passages, shingle_links, source_mixing,
+    page_wrappers, periodic_runs, repeated_lines, row_manifest, shingle_links, source_mixing,
 )
 from firmlink.llm.vocabulary import SPACE, default_path, read_vocabulary
 
@@ -33,11 +33,12 @@ def odd_texts(n, seed):
     return ["".join(draw.choice(ODD) for _ in range(draw.randint(0, 14))) for _ in range(n)]
 
 
-def test_encoding_equals_the_library():
+@pytest.mark.parametrize("memo_limit", [5, 500_000])
+def test_encoding_equals_the_library(memo_limit):
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=default_path())
-    codec = piece_encoding.PieceCodec(read_vocabulary(default_path()))
+    codec = piece_encoding.PieceCodec(read_vocabulary(default_path()), memo_limit)
     for text in [*odd_texts(3000, 1), "x" * 5000, " " * 3000, "The quick brown fox, " * 300]:
         ids = library.encode(text)
         assert codec.encode(text) == ids, text
@@ -80,29 +81,6 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
     assert found[40]["text"] is None
 
 
-@pytest.mark.parametrize("min_words", [1, 6, 7, 50])
-def test_repeated_passages_equal_a_search_of_all_windows(spark, min_words):
-    draw = random.Random(4)
-    pool = [[f"w{draw.randrange(300)}" for _ in range(70)] for _ in range(6)]
-    texts = []
-    for i in range(40):  # passages that start and end inside lines
-        words = [f"own{i}", *draw.choice(pool)[draw.randint(0, 9):], f"own{i}", *draw.choice(pool)[:draw.randint(5, 70)], "a", "a"]
-        texts.append("".join(word + draw.choice([" ", " ", " ", "\n", " \n\n"]) for word in words))
-    texts += [None, "", "b " * 120]
-    seen, expected = set(), []
-    for text in texts:
-        words, gone = (text or "").split(), set()
-        for start in range(len(words) - min_words + 1):
-            window = tuple(words[start:start + min_words])
-            if window in seen:
-                gone.update(range(start, start + min_words))
-            seen.add(window)
-        expected.append([word for place, word in enumerate(words) if place not in gone])
-    found = by_id(repeated_passages.delete_repeated_passages(documents(spark, texts), min_words))
-    assert [(found[i]["text"] or "").split() for i in range(len(texts))] == expected
-    assert found[40]["text"] is None
-
-
 @pytest.mark.parametrize("slice_texts", [5, 1000])
 def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, slice_texts):
     monkeypatch.setattr(shingle_links, "SLICE", slice_texts)
@@ -261,3 +239,91 @@ def test_losses_count_rare_words_and_pairs(spark):
         after = lambda pair, before, word: (pair + 50 * chance(word)) / (before + 50)
         loss = -log(chance(quay)) - 2 * log(after(2, 2, berth)) - log(after(1, 1, quay))
         assert found[0][f"{model}_loss"] == pytest.approx(loss / 4)
+
+
+def runs_by_definition(words, min_words, min_turns):
+    found = []
+    for period in range(1, len(words) // min_turns + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            length = end - start + period
+            shorter = any(all(words[i] == words[i + p] for i in range(start, start + length - p)) for p in range(1, period))
+            if length >= max(min_words, min_turns * period) and not shorter:
+                found.append((start, length, period))
+            start = end + 1
+    return sorted(found)
+
+
+@pytest.mark.parametrize("min_words, min_turns", [(2, 2), (6, 3), (24, 3)])
+def test_periodic_runs_equal_their_definition(spark, min_words, min_turns):
+    draw = random.Random(7)
+    texts = []
+    for _ in range(300):
+        words = [draw.choice("abcdefgh"[:draw.choice([1, 2, 3, 8])]) for _ in range(draw.randint(0, 80))]
+        if len(words) > 5 and draw.random() < 0.7:
+            start, period = draw.randrange(len(words)), draw.randint(1, 9)
+            words[start:] = [words[start + i % period] if start + i % period < len(words) else "z" for i in range(len(words) - start)]
+        texts.append("\n".join(words))
+    found = by_id(periodic_runs.collapse_runs(documents(spark, [*texts, None, " "]), min_words, min_turns))
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = runs_by_definition(words, min_words, min_turns)
+        gone = {place for start, length, period in runs for place in range(start + period, start + length)}
+        assert [tuple(run) for run in found[i]["runs"]] == runs
+        assert found[i]["collapsed"].split() == [word for place, word in enumerate(words) if place not in gone]
+    assert [(found[i]["runs"], found[i]["collapsed"]) for i in (300, 301)] == [([], ""), ([], "")]
+
+
+def test_manifest_equals_a_plain_tree(spark):
+    """Enough rows for three steps of folding; parts of one row, of whole steps and of one more."""
+    sizes = {None: 1, "a": 513, "b": 64, "é": 4097}
+    rows = [(i, part, f"v{i}" if i % 5 else None) for part, size in sizes.items() for i in range(size)]
+    table = spark.createDataFrame(rows, "doc_id bigint, lang string, v string")
+    table = table.selectExpr("*", "if(doc_id % 3 = 0, upper(v), v) AS got")
+    digest = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
+    leaf = lambda values: digest("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values)
+
+    def levels(nodes):
+        found = [nodes]
+        while len(found[-1]) > 1:
+            found.append([digest(found[-1][i:i + 8]) for i in range(0, len(found[-1]), 8)])
+        return found
+
+    trees = [levels([leaf(row) for row in rows if row[1] == part]) for part in sizes]
+    top = levels([tree[-1][0] for tree in trees])
+    checked = row_manifest.check_rows(table, ["doc_id", "lang", "v"], {"v": "got"}).collect()
+    by_leaf = {row["leaf"]: row for row in checked}
+    assert len(checked) == len(by_leaf) == len(rows)
+    for k, part in enumerate(sizes):
+        for row in (row for row in rows if row[1] == part):
+            place, node, beside = row[0], leaf((*row[:2], row[2] and (row[2].upper() if row[0] % 3 == 0 else row[2]))), []
+            for tree, place in ((trees[k], row[0]), (top, k)):
+                for level in tree[:-1]:
+                    run = level[place // 8 * 8:place // 8 * 8 + 8]
+                    beside += run[:place % 8] + run[place % 8 + 1:]
+                    node = digest([*run[:place % 8], node, *run[place % 8 + 1:]])
+                    place //= 8
+            found = by_leaf[leaf(row)]
+            assert (found["subroot"], found["root"]) == (trees[k][-1][0], top[-1][0])
+            assert (found["proof_sha256"], found["folded_root"]) == (digest(beside), node)
+            assert found["verified"] == (row[2] is None or row[0] % 3 > 0)
+
+
+def test_wrappers_tell_slots_from_template(spark):
+    """Made-up pages: two templates without a marked article, and pages whose markup says what is what."""
+    fixed = "<div>We sell <b>shoes</b></div>"
+    page = "<html><head><title>x</title></head><body>{notice}" + fixed + "<div class=text><h2>T{i}</h2><p>One&nbsp;{i} &lt;\n two<br>three<p>Four {i}</div>" + fixed
+    pages = [(i, f"http://a.example/{i}", page.format(i=i, notice="<div><p>Hello</div>" if i % 2 else "")) for i in range(20)]
+    marked = ("<nav>Menu</nav><div class='cookieNotice'>Accept</div><article><header><h1>Title</h1></header><script>'<p>no'</script>"
+              "<p>Text &amp; more<form>Name <input></form><ul><li>a<li>b</ul><div class=ad>Buy</div></article>"
+              "<section id=comments><article>First!</article></section><div>Elsewhere</div><footer>End</footer>")
+    pages += [(20, "http://b.example", marked), (21, None, marked), (22, "http://b.example", None), (23, "x", ""), (24, "x", "<p>a < b</p")]
+    table = spark.createDataFrame(pages, "page_id int, url string, html string")
+    found = {row["page_id"]: row["text"] for row in page_wrappers.extract_texts(table, page_wrappers.learn_wrappers(table)).collect()}
+    assert [found[i] for i in range(20)] == [f"T{i}\n\nOne {i} < two three\n\nFour {i}" for i in range(20)]
+    assert found[20] == found[21] == "Title\n\nText & more\n\na\n\nb"
+    assert (found[22], found[23]) == ("", "")
+    assert found[24].startswith("a < b")

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from firmlink.llm import (
     credentials, domain_losses, exact_copies, piece_counts, piece_encoding, quality_grades, quality_votes,
-    repeated_lines, repeated_passages, shingle_links, source_mixing,
+    page_wrappers, periodic_runs, repeated_lines, row_manifest, shingle_links, source_mixing,
 )
 from firmlink.llm.vocabulary import default_path, read_vocabulary
 
@@ -25,7 +25,9 @@ MAPPED = {
     "mix": source_mixing.mix,
     "credentials": credentials.find_credentials,
     "lines": repeated_lines.delete_repeated_lines,
-    "passages": repeated_passages.delete_repeated_passages,
+    "runs": periodic_runs.describe_runs,
+    "manifest": lambda d: row_manifest.check_rows(d, d.columns, {"text": "key"}),
+    "pages": lambda d: page_wrappers.extract_texts(d, page_wrappers.learn_wrappers(d, "source", "text"), "doc_id", "source", "text"),
     "links": shingle_links.link_texts,
     "losses": lambda d: domain_losses.score_texts(d, domain_losses.learn_models(d.select("text"), d.limit(0).select("text"))),
     "grades": lambda d: quality_grades.grade_texts(
