@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.llm import piece_encoding, quality_votes, repeated_passages, shingle_links, source_mixing
+from firmlink.llm import piece_encoding, quality_votes, repeated_lines, shingle_links, source_mixing
 from firmlink.llm.texts import documents
 from firmlink.llm.vocabulary import default_path, read_vocabulary
 from firmlink.session import snapshot
@@ -21,9 +21,9 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier one has, too, and with their new lengths."""
+    """All documents, without runs of lines that an earlier one has, too, and with their new lengths."""
     kind = docs.schema["n_chars"].dataType
-    return repeated_passages.delete_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(kind))
+    return repeated_lines.delete_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(kind))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
