@@ -39,11 +39,12 @@ def empty_last(arr: Column) -> Column:
     return F.concat(F.filter(s, lambda x: x != ""), F.filter(s, lambda x: x == ""))
 
 
-def cluster_values(cluster_rows: DataFrame, drop_empty: bool = False) -> DataFrame:
+def cluster_values(cluster_rows: DataFrame, drop_empty: bool = False, more=()) -> DataFrame:
     """Per cluster: distinct raw names, domains, hosts and slugs, and the record count.
 
     Each (cluster, value) is made distinct by a partial aggregation before the arrays are
-    built, so a cluster's copies are never gathered; only its distinct values are.
+    built, so a cluster's copies are never gathered; only its distinct values are. ``more`` lists
+    further aggregates.
     """
     def values(c):
         arr = empty_last(F.collect_set(c))
@@ -55,15 +56,16 @@ def cluster_values(cluster_rows: DataFrame, drop_empty: bool = False) -> DataFra
         values("host").alias("possible_hostnames"),
         values("linkedin_slug").alias("possible_linkedin_slugs"),
         F.count(F.lit(1)).alias("count"),
+        *more,
     )
 
 
-def golden_records(values: DataFrame) -> DataFrame:
-    """One row per cluster: the first of each array as the representative value."""
+def golden_records(values: DataFrame, more=()) -> DataFrame:
+    """One row per cluster: the first of each array as the representative value, and the columns ``more``."""
     return values.select(
         "cluster_id",
         F.try_element_at("possible_names", F.lit(1)).alias("name"), "possible_names",
         F.try_element_at("possible_domains", F.lit(1)).alias("domain"), "possible_domains",
         F.try_element_at("possible_linkedin_slugs", F.lit(1)).alias("linkedin_slug"), "possible_linkedin_slugs",
-        "possible_hostnames", "count",
-    ).select(*FINAL_COLUMNS)
+        "possible_hostnames", "count", *more,
+    ).select(*FINAL_COLUMNS, *more)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firmlink import settings
 from firmlink.functions.counts import pairs_among
-from firmlink.operators import blocking, clustering, golden, profiles, stable_ids
+from firmlink.operators import blocking, clustering, golden, profiles, spanning, stable_ids
 from firmlink.operators.ids import assign_unique_id
 from firmlink.plans import model as model_plans
 from firmlink.plans.staging import staged
@@ -197,6 +197,13 @@ def conform_cluster_rows(spark: SparkSession, base: str) -> DataFrame:
     return golden.conform_cluster_rows(records.join(model_clusters(records, scored), "unique_id"))
 
 
+def resolve_records(records: DataFrame, model) -> DataFrame:
+    """Cluster rows of staged records under a finished model."""
+    scored = snapshot(model_plans.scored_pairs(model_plans.linkage_input(records), model).select(
+        "unique_id_l", "unique_id_r", "match_probability"))
+    return golden.conform_cluster_rows(records.join(model_clusters(records, scored), "unique_id"))
+
+
 def _resolved_with_saved_model(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """The written cluster table and golden records of the latest saved model."""
     records, scored = _saved_scored(spark, base)
@@ -211,6 +218,21 @@ def resolve_with_saved_model(spark: SparkSession, base: str) -> DataFrame:
     return _resolved_with_saved_model(spark, base)[1]
 
 
+def weak_cluster_links(spark: SparkSession, base: str) -> DataFrame:
+    """For each cluster of two or more records, the weakest match that holds it together and its parts.
+
+    One row per part that the cluster falls into without matches of that weight: the part's smallest
+    record id, its size and its names. Parts with unlike names point to a false merge.
+    """
+    records, scored = _saved_scored(spark, base)
+    edges = scored.where(F.col("match_probability") >= settings.CLUSTER_THRESHOLD).select(
+        "unique_id_l", "unique_id_r", F.round("match_weight", 6).alias("match_weight"))
+    parts = spanning.weakest_links(edges, snapshot(clustering.connected_components(edges), "clusters"))
+    return parts.join(records.select("unique_id", "name"), "unique_id").groupBy("cluster_id", "part_id").agg(
+        F.first("weakest_weight").alias("weakest_weight"), F.count("*").alias("records"),
+        F.array_sort(F.collect_set("name")).alias("names"))
+
+
 def company_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Golden records with industry, size, country, founding year, logos and tags; written as a table."""
     rows, final = _resolved_with_saved_model(spark, base)
