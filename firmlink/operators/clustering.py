@@ -13,33 +13,50 @@ from pyspark.sql import functions as F
 from firmlink import settings
 from firmlink.session import snapshot
 
+#: A node with more than one in so many of all edge ends is a hub.
+HUBS = 1000
+
 
 def _orient(edges: DataFrame, a: str, b: str) -> DataFrame:
     return edges.select(F.greatest(a, b).alias("src"), F.least(a, b).alias("dst")).where(
         F.col("src") != F.col("dst")).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _minima(rows: DataFrame, ends: int, hubs: bool) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with the least ``dst`` of their ``src`` as ``low``, and these minima alone.
+
+    ``hubs`` says whether there may be any: nodes on at least one in ``HUBS`` of all ``ends``. There can't be more than ``HUBS``, so their minima
+    are broadcast and their edges stay where they are. No task gathers more edges of a node than that share.
+    """
+    minima = rows.groupBy("src").agg(F.min("dst").alias("low"), F.count("*").alias("edges"))
+    if not hubs:
+        return rows.join(minima.select("src", "low"), "src"), minima.select("src", "low")
+    hub = F.col("edges") * HUBS >= ends
+    hubs = F.broadcast(minima.where(hub).select("src", "low"))
+    others = rows.join(hubs, "src", "left_anti").join(minima.where(~hub).select("src", "low"), "src")
+    return rows.join(hubs, "src").unionByName(others), minima.select("src", "low")
+
+
+def _large_star(e: DataFrame, edges: int, hubs: bool) -> DataFrame:
     both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.min("dst").alias("_m")).withColumn("_m", F.least("_m", "src"))
-    return both.join(low, "src").where(F.col("dst") > F.col("src")).select(
-        F.col("dst").alias("src"), F.col("_m").alias("dst")).distinct()
+    return _minima(both, 2 * edges, hubs)[0].where(F.col("dst") > F.col("src")).select(
+        F.col("dst").alias("src"), F.least("low", "src").alias("dst")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, edges: int, hubs: bool) -> DataFrame:
     # e is oriented src > dst; each node links its smaller neighbours and itself to their minimum.
-    low = e.groupBy("src").agg(F.min("dst").alias("_m"))
-    moved = e.join(low, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-    own = low.select("src", F.col("_m").alias("dst"))
-    return moved.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
+    rows, minima = _minima(e, edges, hubs)
+    moved = rows.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(minima.withColumnRenamed("low", "dst")).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    multi = e.groupBy("src").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).limit(1).count()
-    if multi:
-        return False
-    inner = e.select(F.col("dst").alias("node")).join(e.select(F.col("src").alias("node")), "node", "left_semi")
-    return inner.limit(1).count() == 0
+def _shape(e: DataFrame) -> tuple[bool, int]:
+    """Whether every node has one smaller neighbour at most, and none if it is itself one; and the most edges of a node."""
+    ends = e.select(F.col("src").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        e.select(F.col("dst").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"), F.count("*").alias("edges"))
+    longest, most = nodes.agg(F.max(F.col("up") + F.col("down")), F.max("edges")).first()
+    return (longest or 0) <= 1, most or 0
 
 
 def connected_components(edges: DataFrame, a: str = "unique_id_l", b: str = "unique_id_r",
@@ -47,11 +64,16 @@ def connected_components(edges: DataFrame, a: str = "unique_id_l", b: str = "uni
     """(unique_id, cluster_id) for every node on an edge; cluster_id is the component minimum."""
     e = snapshot(_orient(edges, a, b))
     rounds = 0
-    while not _is_star_forest(e):
+    edges = e.count()  # from the files' footers; no round adds edges
+    while True:
+        done, most = _shape(e)
+        if done:
+            break
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        e = snapshot(_small_star(_orient(_large_star(e), "src", "dst")))
+        hubs = most * HUBS >= edges  # neither step gives a node more edges to smaller ones than it has now
+        e = snapshot(_small_star(_orient(_large_star(e, edges, hubs), "src", "dst"), edges, hubs))
     roots = e.select(F.col("dst").alias("unique_id")).distinct().withColumn("cluster_id", F.col("unique_id"))
     leaves = e.select(F.col("src").alias("unique_id"), F.col("dst").alias("cluster_id"))
     return leaves.unionByName(roots)

@@ -16,6 +16,12 @@ from firmlink.session import snapshot
 from firmlink.settings import Comparison
 
 
+#: A value that more than one in so many records have is common.
+COMMON_VALUES = 1000
+#: What a similarity may lack to a threshold that it reaches when rounded to 9 places.
+ROUNDED_UP = 5e-10
+
+
 def similarity(pairs: DataFrame, column: str = "name_cleaned", out: str = "similarity") -> DataFrame:
     return pairs.withColumn(out, jaro_winkler(F.col(f"{column}_l"), F.col(f"{column}_r")))
 
@@ -25,9 +31,8 @@ def level(cmp: Comparison, left: Column, right: Column, similar: Column) -> Colu
     expr = F.when(left.isNull() | right.isNull(), F.lit(-1)).when(left == right, F.lit(cmp.top))
     if not cmp.thresholds:
         return expr.otherwise(F.lit(0)).cast("int")
-    sim = F.round(similar, 9)
     for i, t in enumerate(cmp.thresholds):
-        expr = expr.when(sim >= F.lit(t), F.lit(cmp.top - 1 - i))
+        expr = expr.when(similar >= F.lit(t - ROUNDED_UP), F.lit(cmp.top - 1 - i))
     return expr.otherwise(F.lit(0)).cast("int")
 
 
@@ -54,17 +59,23 @@ def term_frequencies(records: DataFrame, columns=settings.COMPARED_COLUMNS) -> D
 
 
 def with_term_frequencies(records: DataFrame, tf: DataFrame, columns=settings.COMPARED_COLUMNS) -> DataFrame:
-    """Attach ``tf_<c>`` to every record, one join per column on the record table.
+    """Attach ``tf_<c>`` to every record, by two joins per column on the record table.
 
-    Records without a value find no partner; the second key deals them out over all tasks.
+    A value with at least one in ``COMMON_VALUES`` of all records of its column is common. There can't be more
+    than ``COMMON_VALUES``, so they are broadcast. Records with a common value or none find no partner in the second
+    join; its second key deals them out over all tasks.
     """
     tf, out = snapshot(tf, "term_frequencies"), records
     for c in columns:
-        t = tf.where(F.col("column_name") == c).select(
-            F.col("value").alias("_value"), F.lit(0).cast("bigint").alias("_none"), F.col("tf").alias(f"tf_{c}"))
-        none = F.when(F.col(c).isNull(), F.col("unique_id")).otherwise(0)
-        out = out.withColumns({"_value": F.coalesce(F.col(c).cast("string"), F.lit("")), "_none": none}).join(
-            t, ["_value", "_none"], "left").drop("_value", "_none")
+        of_column = tf.where(F.col("column_name") == c).withColumnRenamed("value", "_value")
+        common = of_column.where(F.col("tf") * COMMON_VALUES >= 1).select("_value", F.col("tf").alias("_common"))
+        others = of_column.where(F.col("tf") * COMMON_VALUES < 1).select(
+            "_value", F.lit(0).cast("bigint").alias("_none"), F.col("tf").alias("_rare"))
+        out = out.withColumn("_value", F.coalesce(F.col(c).cast("string"), F.lit(""))).join(F.broadcast(common), "_value", "left")
+        settled = F.col(c).isNull() | F.col("_common").isNotNull()
+        out = out.withColumn("_none", F.when(settled, F.col("unique_id")).otherwise(0)).join(others, ["_value", "_none"], "left")
+        found = F.when(F.col(c).isNotNull(), F.coalesce("_common", "_rare"))
+        out = out.withColumn(f"tf_{c}", found).drop("_value", "_none", "_common", "_rare")
     return out
 
 

@@ -37,11 +37,12 @@ def assign_unique_id(df: DataFrame, order_by: str | list[str] = "ingest_seq", ou
     # One row per partition: what reaches the driver is bounded by the partition count.
     counts = sorted(
         (r[0], r[1]) for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect())
-    entries, running = [], 0
+    offsets, running = [0] * (counts[-1][0] + 1 if counts else 1), 0
     for p, n in counts:
-        entries += [F.lit(p), F.lit(running).cast("bigint")]
+        offsets[p] = running
         running += n
-    offset = F.element_at(F.create_map(*entries), part) if entries else F.lit(0).cast("bigint")
+    # Constant, so every row reads it by position.
+    offset = F.get(F.array(*(F.lit(n).cast("bigint") for n in offsets)), part.cast("int"))
     return tagged.withColumn(out, (offset + local + 1).cast("bigint")).drop("_mid")
 
 

@@ -30,14 +30,11 @@ def match_weight(model: Model, comparisons=None) -> Column:
     comparisons = comparisons or model.comparisons
     w = F.lit(math.log2(model.prior / (1.0 - model.prior)))
     for c in comparisons:
-        g = F.col(f"gamma_{c.column}")
-        term = F.lit(0.0)
-        for lvl in sorted(model.m[c.column]):
-            if lvl < 0:
-                continue
-            term = F.when(g == lvl, F.lit(math.log2(model.m[c.column][lvl] / model.u[c.column][lvl]))).otherwise(term)
-        tf_term = F.when(g == c.top, F.log2(F.lit(model.u[c.column][c.top]) / F.col(f"tf_{c.column}_l"))).otherwise(0.0)
-        w = w + term + tf_term
+        g, m, u = F.col(f"gamma_{c.column}"), model.m[c.column], model.u[c.column]
+        # Looked up by level, which a filter on the weight computes again, so it should stand here only twice.
+        by_level = F.array(*(F.lit(math.log2(m[level] / u[level]) if level in m else 0.0) for level in range(-1, c.top + 1)))
+        tf_term = F.when(g == c.top, F.log2(F.lit(u[c.top]) / F.col(f"tf_{c.column}_l"))).otherwise(0.0)
+        w = w + F.get(by_level, g + 1) + tf_term
     return w
 
 

@@ -4,8 +4,8 @@
 * u: level frequencies among the pairs of a fixed-size hash-ordered sample of records.
 * m: expectation-maximisation over blocked pairs. With u fixed, a pair's term-frequency
   weight is a constant, so the pairs are reduced once on Spark to a histogram keyed by the
-  comparison vector and the term frequencies of its exact levels. Every EM round then works on
-  that histogram, which is exact, by one Spark aggregation over the written table.
+  comparison vector and that weight. Every EM round then works on that histogram, which is exact,
+  by one Spark aggregation over the written table.
 """
 
 from __future__ import annotations
@@ -80,7 +80,9 @@ def sample_pairs(records: DataFrame, comparisons=settings.COMPARISONS,
     r = sample_size(max_pairs)
     cols = [c.column for c in comparisons]
     sample = records.select("unique_id", *cols).orderBy(F.md5(F.col("unique_id").cast("string"))).limit(r)
-    left = sample.select(F.col("unique_id").alias("unique_id_l"), *[F.col(c).alias(f"{c}_l") for c in cols])
+    # The sorted sample is one partition; dealt out again, its pairs are compared on all cores.
+    left = sample.select(F.col("unique_id").alias("unique_id_l"), *[F.col(c).alias(f"{c}_l") for c in cols]).repartition(
+        records.sparkSession.sparkContext.defaultParallelism)
     right = sample.select(F.col("unique_id").alias("unique_id_r"), *[F.col(c).alias(f"{c}_r") for c in cols])
     return left.join(F.broadcast(right), F.col("unique_id_l") < F.col("unique_id_r"))
 
@@ -118,46 +120,48 @@ def default_m(cmp: Comparison) -> dict[int, float]:
     return m
 
 
-def pair_histogram(vectors: DataFrame, comparisons) -> DataFrame:
-    """Pairs grouped by comparison vector and the term frequency of each exact level."""
-    keys = []
+def pair_histogram(vectors: DataFrame, comparisons, u) -> DataFrame:
+    """(g_<c>, tf_weight, n): pairs grouped by comparison vector and the weight of their exact values' frequencies."""
+    weight = F.lit(0.0)
     for c in comparisons:
-        g = F.col(f"gamma_{c.column}")
-        keys.append(g.alias(f"g_{c.column}"))
-        keys.append(F.when(g == c.top, F.col(f"tf_{c.column}_l")).alias(f"t_{c.column}"))
-    return vectors.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        weight = weight + F.when(F.col(f"gamma_{c.column}") == c.top, F.log2(
+            F.lit(u[c.column][c.top]) / F.col(f"tf_{c.column}_l"))).otherwise(0.0)
+    return vectors.groupBy(*(F.col(f"gamma_{c.column}").alias(f"g_{c.column}") for c in comparisons), weight.alias("tf_weight")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def _round_query(comparisons) -> str:
+    """SQL of one EM round: the pairs that match, in total and for each level of each comparison.
+
+    ``:weights`` holds the prior's weight, then those of each comparison's levels from -1 on. They are data, so
+    every round has the same text and runs the code that was compiled for the first.
+    """
+    first, looked_up, sums = 1, [], []
+    for c in comparisons:
+        looked_up.append(f":weights[{first + 1} + `g_{c.column}`]")
+        first += len(c.levels) + 1
+        sums += [f"sum(if(`g_{c.column}` = {level}, matching, 0D))" for level in c.levels]
+    weight = " + ".join([":weights[0]", "tf_weight", *looked_up])
+    return f"SELECT array(sum(matching), {', '.join(sums)}) AS sums FROM (SELECT *, n / (1 + pow(2D, -({weight}))) AS matching FROM {{hist}})"
 
 
 def _em_rounds(hist: DataFrame, comparisons, m, u, session_prior, max_rounds, tol, trace, session):
     total = hist.agg(F.sum("n")).first()[0] or 0
-    tf_weight = F.lit(0.0)
-    for c in comparisons:
-        tf_weight = tf_weight + F.when(F.col(f"g_{c.column}") == c.top,
-                                       F.log2(F.lit(u[c.column][c.top]) / F.col(f"t_{c.column}"))).otherwise(0.0)
+    query = _round_query(comparisons)
     for rnd in range(1, max_rounds + 1):
-        w = F.lit(math.log2(odds(session_prior))) + tf_weight
-        for c in comparisons:
-            g = F.col(f"g_{c.column}")
-            term = F.lit(0.0)
-            for lvl in c.levels:
-                term = F.when(g == lvl, F.lit(math.log2(m[c.column][lvl] / u[c.column][lvl]))).otherwise(term)
-            w = w + term
-        pn = F.col("n") / (1.0 + F.pow(F.lit(2.0), -w))
-        aggs = [F.sum(pn).alias("_all")]
+        weights = [math.log2(odds(session_prior))]
         for c in comparisons:
-            g = F.col(f"g_{c.column}")
-            aggs.append(F.sum(F.when(g >= 0, pn)).alias(f"d_{c.column}"))
-            aggs += [F.sum(F.when(g == lvl, pn)).alias(f"s_{c.column}_{lvl}") for lvl in c.levels]
-        row = hist.agg(*aggs).first().asDict()
+            weights += [0.0, *(math.log2(m[c.column][level] / u[c.column][level]) for level in c.levels)]
+        sums = hist.sparkSession.sql(query, args={"weights": weights}, hist=hist).first()["sums"]
+        matching, by_level = sums[0] or 0.0, iter(sums[1:])
         delta = 0.0
         for c in comparisons:
-            denom = row[f"d_{c.column}"] or 0.0
-            for lvl in c.levels:
-                val = (row[f"s_{c.column}_{lvl}"] or 0.0) / denom if denom > 0 else m[c.column][lvl]
-                val = max(val, settings.M_FLOOR)
-                delta = max(delta, abs(val - m[c.column][lvl]))
-                m[c.column][lvl] = val
-        new_prior = (row["_all"] or 0.0) / total if total else session_prior
+            found = [next(by_level) or 0.0 for _ in c.levels]
+            for level, value in zip(c.levels, found):
+                value = max(value / sum(found) if sum(found) > 0 else m[c.column][level], settings.M_FLOOR)
+                delta = max(delta, abs(value - m[c.column][level]))
+                m[c.column][level] = value
+        new_prior = matching / total if total else session_prior
         delta = max(delta, abs(new_prior - session_prior))
         session_prior = new_prior
         trace.append({"session": session, "round": rnd, "max_change": delta, "session_prior": session_prior})
@@ -173,7 +177,7 @@ def em_session(vectors: DataFrame, comparisons, m_start, u, session_prior: float
     trace = trace if trace is not None else []
     m = {c.column: dict(m_start[c.column]) for c in comparisons}
     # Pairs are compared once; each round then reads the written histogram.
-    hist = snapshot(pair_histogram(vectors, comparisons), "histogram")
+    hist = snapshot(pair_histogram(vectors, comparisons, u), "histogram")
     return _em_rounds(hist, comparisons, m, u, session_prior, max_rounds, tol, trace, session)
 
 

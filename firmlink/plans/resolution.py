@@ -43,8 +43,9 @@ def rule_based_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def write_clusters(rows: DataFrame, path: str) -> DataFrame:
     """Replace the cluster table at ``path``, sorted by cluster id, provider id text, company id."""
-    rows.repartitionByRange("cluster_id").sortWithinPartitions(
-        "cluster_id", "data_provider_origin_id", "data_provider_company_id").write.mode("overwrite").parquet(path)
+    order = ["cluster_id", "data_provider_origin_id", "data_provider_company_id", "unique_id"]
+    # Files may begin inside a cluster, so a huge one is spread over several.
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 

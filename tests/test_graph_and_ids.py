@@ -2,7 +2,7 @@
 
 import random
 
-from firmlink.operators import clustering, ids, stable_ids
+from firmlink.operators import clustering, compare, ids, stable_ids
 
 
 def _components(edges):
@@ -53,3 +53,22 @@ def test_carried_ids_go_to_best_mutual_overlap(spark):
     assert got[4] == got[5] == got[6] == (4, True)
     assert got[3][1] is False and got[7][1] is False
     assert got[3][0] != got[7][0] and min(got[3][0], got[7][0]) > 6
+
+
+def test_edges_of_a_hub_are_never_gathered(spark):
+    """The join that finds each edge's minimum gets no edge of the hub."""
+    star = spark.range(2, 5000).selectExpr("id AS src", "1L AS dst").unionByName(spark.createDataFrame([(9001, 9000)], "src bigint, dst bigint"))
+    both = star.unionByName(star.selectExpr("dst AS src", "src AS dst"))
+    found, minima = clustering._minima(both, 2 * star.count(), True)
+    assert found.where("src = 1").select("low").distinct().collect()[0][0] == 2
+    assert found.count() == both.count() and minima.count() == 5001
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_common_values_have_their_frequency(spark):
+    names = ["a"] * 3000 + ["b"] * 2 + [None] * 5 + [""] * 4
+    records = spark.createDataFrame(list(enumerate(names)), "unique_id bigint, name string")
+    found = compare.with_term_frequencies(records, compare.term_frequencies(records, ["name"]), ["name"])
+    assert found.count() == len(names)
+    assert {row["name"]: row["tf_name"] for row in found.collect()} == {"a": 3000 / 3006, "b": 2 / 3006, None: None, "": 4 / 3006}

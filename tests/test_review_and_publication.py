@@ -82,7 +82,7 @@ def test_a_load_is_published_once(spark, tmp_path):
         "CAST(NULL AS string) AS host", "CAST(NULL AS string) AS url").select(*LANDING_COLUMNS)
     suffixes = spark.createDataFrame([("co.uk",)], "suffix string")
     u = {c.column: {level: 0.01 if level else 0.96 for level in c.levels} for c in COMPARISONS}
-    model = Model(0.5, {c.column: default_m(c) for c in COMPARISONS}, u)
+    model = Model(0.9, {c.column: default_m(c) for c in COMPARISONS}, u)
     folder, inbox, feed = (str(tmp_path / name) for name in ("landing", "inbox", "feed"))
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "new.csv").write_text("4,d,Acme,acme.com,acme,{},\\N,\\N,\\N,\\N\n5,e,New,new.com,\\N,{},\\N,\\N,\\N,\\N")
