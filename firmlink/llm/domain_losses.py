@@ -1,168 +1,195 @@
 """Scores texts by how much better a target domain's language model predicts them than a general one.
 
-Both models are bigram models over one vocabulary, counted over all target texts and over all
-texts. A text's score is its mean loss per word under the target model less that under the general
-model: below zero it reads like the target.
-
-Every word and every pair of words counts, however rare, so the models grow with the texts and stay
-tables. A pair's chance is its own share after the first word, mixed with the second word's chance
-alone. That makes a text's loss a sum of one part per word and one per pair:
-
-    -log P(w | v) = -log P(w) + log(1 + n(v) / BACKOFF_WORDS) - log(1 + n(v, w) / (BACKOFF_WORDS P(w)))
-
-So each text's different words and pairs are joined to their counts, and the parts are added up.
-Words and pairs are known by 64-bit hashes. Rows of very common ones are dealt into slices.
+Both models are bigram models over one vocabulary, counted over the target texts and over all texts. A text's
+score is its mean loss per word under the target model less that under the general model: below zero it
+reads like the target. A pair's chance is its own share after the first word, mixed with the second word's
+chance alone:
+
+    P(w | v) = (n(v, w) + BACKOFF_WORDS P(w)) / (n(v) + BACKOFF_WORDS)
+
+Every word and every pair of words counts, however rare, so the counts grow with the texts and can't be sent to
+every task. Texts are worked on in portions instead. A portion asks once for each different word and pair in it,
+and its question already holds how often they occur there. The answers are the sums over all portions, in the
+order of the questions. Words and pairs are known by 64-bit hashes and dealt out by them, so even the most common
+word is one number per portion. Columns of numbers travel as compressed bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.llm.texts import Memo, count_words, documents
+from firmlink.llm.texts import Memo, documents
 from firmlink.session import snapshot
 from firmlink.sources.tables import table
 
 #: Words that the single-word model weighs as much as in the chances after a word.
 BACKOFF_WORDS = 50.0
-#: A word or pair with more than one in so many of all words is dealt into slices of that size.
-SLICES = 2000
-#: Words that a task looks at together.
-PORTION = 500_000
+#: Words in a portion of texts, unless a single text has more.
+PORTION = 1_000_000
+#: Words for each of the parts in which counts are added up.
+PART = 1_000_000
 
+_WORDS, _PAIRS = 0, 1
 
-@dataclass
-class DomainModels:
-    """Counts in the target and in all texts.
 
-    ``counts`` has a row per word and per pair: key, target, general, and two more counts, which are
-    those before another word for a word, and those of the second word for a pair. ``common`` has
-    the slices of common keys. ``sizes`` are the words of both kinds of texts, and one for each
-    different word and for all unseen ones together.
-    """
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, all lowest bytes first, so that small ones take little room."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    counts: DataFrame
-    common: DataFrame
-    sizes: dict[str, float]
 
+def _unpacked(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8")[:, 0]
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """Texts with words, as their first column and the hashes of their words."""
-    hash_of = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True))
-    portion, size = [], 0
-    for batch in batches:
-        for text_key, text in zip(batch.column(0), batch.column(1)):
-            words = (text.as_py() or "").encode().split()
-            if words:
-                portion.append((text_key.as_py(), np.fromiter(map(hash_of.__getitem__, words), np.int64, len(words))))
-                size += len(words)
-            if size >= PORTION:
-                yield portion
-                portion, size = [], 0
-    if portion:
-        yield portion
 
+class _Portion:
+    """The words of some texts: different ones, the place of each in them, and the same for pairs within a text."""
 
-def _entries(texts: list[np.ndarray]) -> list[np.ndarray]:
-    """Different words and pairs: key, (second) word, times, and times before another word.
+    def __init__(self, words: np.ndarray, places: np.ndarray, sizes: np.ndarray):
+        self.words, self.places = words, places
+        self.text = np.repeat(np.arange(len(sizes)), sizes)
+        self.first = np.flatnonzero(self.text[1:] == self.text[:-1])  # words with another one behind
+        mixed = words[places[self.first]] * np.uint64(0x9E3779B97F4A7C15)
+        mixed = ((mixed ^ (mixed >> np.uint64(29))) + words[places[self.first + 1]]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        self.pairs, self.pair_places = np.unique(mixed ^ (mixed >> np.uint64(32)), return_inverse=True)
 
-    The key of a word is the word itself.
-    """
-    words = np.concatenate(texts)
-    followed = np.ones(len(words), bool)
-    followed[np.cumsum([len(text) for text in texts]) - 1] = False
-    keys, place, times = np.unique(words, return_inverse=True, return_counts=True)
-    first, second = words[:-1][followed[:-1]], words[1:][followed[:-1]]
-    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = ((mixed ^ (mixed >> np.uint64(29))) + second.view(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    pairs, at, pair_times = np.unique(mixed.view(np.int64), return_index=True, return_counts=True)
-    return [np.concatenate(parts) for parts in (
-        (keys, pairs), (keys, second[at]), (times, pair_times),
-        (np.bincount(place[followed], minlength=len(keys)), np.zeros(len(pairs), np.int64)))]
-
-
-def _count(texts: DataFrame) -> DataFrame:
-    """(key, word, times, followed) of each portion of texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in _portions(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in _entries([words for _, words in portion])],
-                                             ["key", "word", "times", "followed"])
+    def counts(self, kind: int, counted: np.ndarray) -> list[np.ndarray]:
+        """How often each word or pair occurs in the ``counted`` texts, and words also before another one."""
+        inside = counted[self.text]
+        followed = self.first[inside[self.first]]
+        if kind == _PAIRS:
+            return [np.bincount(self.pair_places[inside[self.first]], minlength=len(self.pairs))]
+        return [np.bincount(self.places[some], minlength=len(self.words)) for some in (inside, followed)]
 
-    return texts.select(F.lit(0).cast("bigint"), texts.columns[0]).mapInArrow(
-        run, "key bigint, word bigint, times bigint, followed bigint")
 
+def _portions(texts: DataFrame) -> DataFrame:
+    """Rows (portion, ids, sizes, roles, words, places) of (id, text, role)."""
+    kind = texts.schema["id"].dataType.simpleString()
 
-def _look_up(rows: DataFrame, counts: DataFrame, common: DataFrame, key: str, by: str) -> DataFrame:
-    """``rows`` left-joined to ``counts`` on ``key``. Rows of a common key are dealt by column ``by``."""
-    slices = F.coalesce("slices", F.lit(1).cast("bigint"))
-    known = F.broadcast(common.withColumnRenamed("key", key))
-    dealt = rows.join(known, key, "left").withColumn("slice", F.pmod(F.xxhash64(by), slices)).drop("slices")
-    repeated = counts.join(known, key, "left").withColumn(
-        "slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1))).drop("slices")
-    return dealt.join(repeated, [key, "slice"], "left").drop("slice")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hash_of = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def portion() -> pa.RecordBatch:
+            words, places = np.unique(np.concatenate([row[1] for row in held]), return_inverse=True)
+            ids = pa.array([[row[0] for row in held]], pa.list_(id_type))
+            return pa.RecordBatch.from_arrays([
+                pa.array([number], pa.int64()), ids, pa.array([[len(row[1]) for row in held]], pa.list_(pa.int64())),
+                pa.array([[row[2] for row in held]], pa.list_(pa.int32())), pa.array([_packed(np.diff(words, prepend=np.uint64(0)))]),
+                pa.array([_packed(places)])], ["portion", "ids", "sizes", "roles", "words", "places"])
+
+        for batch in batches:
+            id_type = batch.column(0).type
+            for text_id, text, role in zip(*(column.to_pylist() for column in batch.columns)):
+                words = (text or "").encode().split()
+                held.append((text_id, np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words)), role))
+                size += len(words)
+                if size >= PORTION:
+                    yield portion()
+                    number, held, size = number + 1, [], 0
+        if held:
+            yield portion()
 
+    return texts.select("id", "text", "role").mapInArrow(
+        run, f"portion bigint, ids array<{kind}>, sizes array<bigint>, roles array<int>, words binary, places binary")
 
-def learn_models(texts: DataFrame, target: DataFrame) -> DomainModels:
-    """Counts words and pairs of all ``texts`` and of those in ``target``; both have one text column.
 
-    ``target`` holds texts that are in ``texts``, too. Either may be empty.
-    """
-    none = F.lit(0).cast("bigint")
-    both = _count(texts).select("key", "word", none.alias("target"), F.col("times").alias("general"),
-                                none.alias("target_2"), F.col("followed").alias("general_2")).unionByName(
-        _count(target).select("key", "word", F.col("times").alias("target"), none.alias("general"),
-                              F.col("followed").alias("target_2"), none.alias("general_2")))
-    columns = ["target", "general", "target_2", "general_2"]
-    counted = snapshot(both.groupBy("key", "word").agg(*(F.sum(c).alias(c) for c in columns)), "counts")
-    words, pairs = counted.where("key = word").drop("word"), counted.where("key <> word")
-    total = words.agg(F.sum("target").alias("target"), F.sum("general").alias("general"), F.count("*").alias("words")).first()
-    sizes = {model: float((total[model] or 0) + total["words"] + 1) for model in ("target", "general")}
-    slices = F.floor(F.col("general") * SLICES / F.lit(float(total["general"] or 1))) + 1
-    common = counted.select("key", slices.cast("bigint").alias("slices")).where("slices > 1")
-    second = words.select(F.col("key").alias("word"), F.col("target").alias("target_2"), F.col("general").alias("general_2"))
-    pairs = _look_up(pairs.select("key", "word", "target", "general"), second, common, "word", "key").drop("word")
-    return DomainModels(words.unionByName(pairs), common, sizes)
-
-
-def _loss(model: str, size: float) -> Column:
-    """What a text's word or pair adds to its loss, from its times in the text and its counts."""
-    count, count_2 = (F.coalesce(F.col(c), F.lit(0)) for c in (model, f"{model}_2"))
-    word = F.col("times") * -F.log((count + 1) / size) + F.col("followed") * F.log1p(count_2 / BACKOFF_WORDS)
-    pair = F.col("times") * -F.log1p(count * size / (BACKOFF_WORDS * (count_2 + 1)))
-    return F.sum(F.when(F.col("is_word"), word).otherwise(pair))
-
-
-def score_texts(docs: DataFrame, models: DomainModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_words, target_loss, general_loss, score) for every row; no losses for a text without words."""
+def _read(row: dict) -> tuple[_Portion, np.ndarray]:
+    words = np.cumsum(_unpacked(row["words"]), dtype=np.uint64)
+    return _Portion(words, _unpacked(row["places"]).astype(np.int64), np.array(row["sizes"])), np.array(row["roles"])
+
+
+def _questions(portions: DataFrame, parts: int) -> DataFrame:
+    """(part, kind, portion, keys, counts): each portion's words and pairs, dealt into ranges of their hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in _portions(batches):
-            entries = [_entries([words]) for _, words in portion]
-            key, word, times, followed = map(np.concatenate, zip(*entries))
-            text_key = np.repeat(np.array([text_key for text_key, _ in portion], np.int64), [len(e[0]) for e in entries])
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (text_key, key, key == word, times, followed)],
-                                             ["text_key", "key", "is_word", "times", "followed"])
-
-    text_key = F.xxhash64(text_col).alias("text_key")
-    entries = docs.select(text_key, text_col).mapInArrow(
-        run, "text_key bigint, key bigint, is_word boolean, times bigint, followed bigint")
-    # Rows with equal texts are added up together, which leaves the means as they are.
-    size = F.sum(F.when(F.col("is_word"), F.col("times")))
-    losses = _look_up(entries, models.counts, models.common, "key", "text_key").groupBy("text_key").agg(
-        *((_loss(model, models.sizes[model]) / size).alias(f"{model}_loss") for model in ("target", "general")))
-    return docs.select(id_col, text_key, count_words(F.col(text_col)).alias("n_words")).join(losses, "text_key", "left").select(
-        id_col, "n_words", "target_loss", "general_loss", (F.col("target_loss") - F.col("general_loss")).alias("score"))
+        for batch in batches:
+            for row in batch.to_pylist():
+                portion, roles = _read(row)
+                for kind, keys in ((_WORDS, portion.words), (_PAIRS, portion.pairs)):
+                    counts = [column for role in (1, 2) for column in portion.counts(kind, roles >= role)]
+                    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                    cuts = np.searchsorted(part, np.arange(parts + 1))
+                    rows = [(at, kind, row["portion"], _packed(np.diff(keys[a:b], prepend=np.uint64(0))),
+                             [_packed(column[a:b]) for column in counts]) for at, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                    yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+                        (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.binary())))],
+                        ["part", "kind", "portion", "keys", "counts"])
+
+    return portions.mapInArrow(run, "part int, kind int, portion bigint, keys binary, counts array<binary>")
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The sums of all counts for each key, in the order in which each portion asked."""
+    keys = [np.cumsum(_unpacked(packed), dtype=np.uint64) for packed in asked["keys"].to_pylist()]
+    different, place = np.unique(np.concatenate(keys), return_inverse=True)
+    cuts = np.cumsum([len(some) for some in keys])[:-1]
+    sums = []
+    for column in zip(*asked["counts"].to_pylist()):
+        total = np.zeros(len(different), np.int64)
+        np.add.at(total, place, np.concatenate([_unpacked(packed) for packed in column]).astype(np.int64))
+        sums.append([_packed(some) for some in np.split(total[place], cuts)])
+        seen = np.count_nonzero(total) if len(sums) == 1 else seen
+    return pa.table({"part": asked["part"], "kind": asked["kind"], "portion": asked["portion"],
+                     "counts": pa.array([list(row) for row in zip(*sums)], pa.list_(pa.binary())), "seen": pa.array([seen] * len(asked), pa.int64())})
+
+
+def score_texts(docs: DataFrame, in_target: Column, counted: Column | None = None, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """(id, n_words, target_loss, general_loss, score) for every row; no losses for a text without words.
+
+    The models are learned from the same texts: the general one from those that are ``counted`` (all if not given),
+    the target one from those of them that are ``in_target``. NULL counts as no. Losses are means per word.
+    """
+    role = F.when(F.coalesce(F.lit(True) if counted is None else counted, F.lit(False)), F.when(in_target, 2).otherwise(1)).otherwise(0)
+    portions = snapshot(_portions(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), role.alias("role"))), "portions")
+    of_role = lambda least: F.sum(F.aggregate(F.zip_with("sizes", "roles", lambda size, role: F.when(role >= least, size).otherwise(0)),
+                                              F.lit(0).cast("bigint"), lambda a, b: a + b))
+    everything = F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))
+    asked, general, target = (n or 0 for n in portions.agg(everything, of_role(1), of_role(2)).first())
+    questions = _questions(portions, asked // PART + 1)
+    answers = snapshot(questions.groupBy("part", "kind").applyInArrow(
+        _answer, "part int, kind int, portion bigint, counts array<binary>, seen bigint"), "answers")
+    different = answers.where(F.col("kind") == _WORDS).groupBy("part").agg(F.max("seen").alias("seen")).agg(F.sum("seen")).first()[0] or 0
+    sizes = {"general": general + different + 1.0, "target": target + different + 1.0}  # one for each word and the unseen ones
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        portion, _ = _read(row)
+        counts = {}
+        for at in sorted(answers.to_pylist(), key=lambda at: at["part"]):
+            counts.setdefault(at["kind"], []).append([_unpacked(packed) for packed in at["counts"]])
+        counts = {kind: [np.concatenate(column).astype(float) for column in zip(*found)] for kind, found in counts.items()}
+        n = np.array(row["sizes"])
+        found = {"id": texts["ids"].combine_chunks().flatten(), "n_words": pa.array(n, pa.int64())}
+        for i, (model, size) in enumerate(sizes.items()):
+            total = np.zeros(len(n))
+            if len(portion.words):
+                times, before = counts[_WORDS][2 * i:2 * i + 2]
+                total += np.bincount(portion.text, -np.log((times + 1) / size)[portion.places], len(n))
+            if len(portion.pairs):
+                v, w = portion.places[portion.first], portion.places[portion.first + 1]
+                gain = counts[_PAIRS][i][portion.pair_places] * size / (BACKOFF_WORDS * (times[w] + 1))
+                total += np.bincount(portion.text[portion.first], np.log1p(before[v] / BACKOFF_WORDS) - np.log1p(gain), len(n))
+            found[f"{model}_loss"] = pa.array(total / np.maximum(n, 1), mask=n == 0)
+        return pa.table(found).select(["id", "n_words", "target_loss", "general_loss"])
+
+    return portions.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(
+        score, f"id {kind}, n_words bigint, target_loss double, general_loss double").select(
+        F.col("id").alias(id_col), "n_words", "target_loss", "general_loss", (F.col("target_loss") - F.col("general_loss")).alias("score"))
 
 
 def document_losses(spark: SparkSession, base: str) -> DataFrame:
     """All documents scored for likeness to those that are labelled sound and not toxic."""
-    docs = documents(spark, base)
-    good = table(spark, base, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    # Words and pairs are both counted from these texts, so they are looked up once.
-    target = snapshot(docs.join(good, "doc_id", "left_semi").select("text"), "target")
-    return score_texts(docs, learn_models(docs.select("text"), target))
+    docs = documents(spark, base).select("doc_id", "text")
+    good = table(spark, base, "labels").where("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("good")).distinct()
+    return score_texts(docs.join(good, F.col("doc_id") == F.col("good"), "left"), F.col("good").isNotNull())

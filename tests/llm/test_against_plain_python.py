@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlink.llm import (
     credentials, domain_losses, exact_copies, piece_counts, piece_encoding, quality_grades, quality_votes,
@@ -212,13 +213,12 @@ def test_losses_prefer_the_target_and_add_up(spark):
     draw = random.Random(13)
     texts = [" ".join(draw.choice(words) for _ in range(50)) for words in (["a", "b", "c"], ["c", "d", "e"]) for _ in range(40)]
     docs = documents(spark, [*texts, None])
-    models = domain_losses.learn_models(docs.select("text"), docs.where("doc_id < 40").select("text"))
-    found = by_id(domain_losses.score_texts(docs, models))
+    words = ["a", "b", "c", "d", "e", "unseen"]
+    others = documents(spark, [*words, *(f"{a} {b}" for a in words for b in words)]).selectExpr("doc_id + 100 AS doc_id", "text")
+    found = by_id(domain_losses.score_texts(docs.unionByName(others), F.col("doc_id") < 40, F.col("doc_id") < 100))
     assert all(found[i]["score"] < 0 for i in range(40)) and all(found[i]["score"] > 0 for i in range(40, 80))
     assert found[80]["n_words"] == 0 and found[80]["score"] is None
-    words = ["a", "b", "c", "d", "e", "unseen"]
-    alone = by_id(domain_losses.score_texts(documents(spark, words), models))
-    pairs = by_id(domain_losses.score_texts(documents(spark, [f"{a} {b}" for a in words for b in words]), models))
+    alone, pairs = ({i: found[first + i] for i in range(n)} for first, n in ((100, 6), (106, 36)))
     losses = lambda row: np.array([row["target_loss"], row["general_loss"]])
     for i in range(6):  # chances of all words after one word, unknown ones included
         chances = sum(np.exp(losses(alone[i]) - 2 * losses(pairs[6 * i + j])) for j in range(6))
@@ -231,8 +231,7 @@ def test_losses_count_rare_words_and_pairs(spark):
     # Made up: "quay" and "berth" are rare in all texts and stand in the target only.
     texts = ["quay berth quay berth"] + ["a b " * 500_000] * 2
     docs = documents(spark, texts)
-    models = domain_losses.learn_models(docs.select("text"), docs.where("doc_id = 0").select("text"))
-    found = by_id(domain_losses.score_texts(docs, models))
+    found = by_id(domain_losses.score_texts(docs, F.col("doc_id") == 0))
     counts = {"target": (4, 2, 2), "general": (2_000_004, 2, 2)}
     for model, (total, quay, berth) in counts.items():
         chance = lambda n: (n + 1) / (total + 4 + 1)
