@@ -72,7 +72,7 @@ class _Portion:
 
 
 def _portions(texts: DataFrame) -> DataFrame:
-    """Rows (portion, ids, sizes, roles, words, places) of (id, text, role)."""
+    """Rows (portion, ids, sizes, counted, words, places) of (id, text, counted)."""
     kind = texts.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,38 +84,43 @@ def _portions(texts: DataFrame) -> DataFrame:
             ids = pa.array([[row[0] for row in held]], pa.list_(id_type))
             return pa.RecordBatch.from_arrays([
                 pa.array([number], pa.int64()), ids, pa.array([[len(row[1]) for row in held]], pa.list_(pa.int64())),
-                pa.array([[row[2] for row in held]], pa.list_(pa.int32())), pa.array([_packed(np.diff(words, prepend=np.uint64(0)))]),
-                pa.array([_packed(places)])], ["portion", "ids", "sizes", "roles", "words", "places"])
+                pa.array([[bool(row[2]) for row in held]], pa.list_(pa.bool_())), pa.array([_packed(np.diff(words, prepend=np.uint64(0)))]),
+                pa.array([_packed(places)])], ["portion", "ids", "sizes", "counted", "words", "places"])
 
         for batch in batches:
             id_type = batch.column(0).type
-            for text_id, text, role in zip(*(column.to_pylist() for column in batch.columns)):
+            for text_id, text, counts in zip(*(column.to_pylist() for column in batch.columns)):
                 words = (text or "").encode().split()
-                held.append((text_id, np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words)), role))
-                size += len(words)
+                held.append((text_id, np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words)), counts))
+                size += len(words) + 1
                 if size >= PORTION:
                     yield portion()
                     number, held, size = number + 1, [], 0
         if held:
             yield portion()
 
-    return texts.select("id", "text", "role").mapInArrow(
-        run, f"portion bigint, ids array<{kind}>, sizes array<bigint>, roles array<int>, words binary, places binary")
+    return texts.select("id", "text", "counted").mapInArrow(
+        run, f"portion bigint, ids array<{kind}>, sizes array<bigint>, counted array<boolean>, words binary, places binary")
 
 
-def _read(row: dict) -> tuple[_Portion, np.ndarray]:
+def _read(row: dict) -> _Portion:
     words = np.cumsum(_unpacked(row["words"]), dtype=np.uint64)
-    return _Portion(words, _unpacked(row["places"]).astype(np.int64), np.array(row["sizes"])), np.array(row["roles"])
+    return _Portion(words, _unpacked(row["places"]).astype(np.int64), np.array(row["sizes"]))
 
 
 def _questions(portions: DataFrame, parts: int) -> DataFrame:
-    """(part, kind, portion, keys, counts): each portion's words and pairs, dealt into ranges of their hashes."""
+    """(part, kind, portion, keys, counts): each portion's words and pairs, dealt into ranges of their hashes.
+
+    They are counted in the ``counted`` texts and in those of them whose places are in ``target``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                portion, roles = _read(row)
+                portion, counted = _read(row), np.array(row["counted"])
+                target = np.zeros(len(counted), bool)
+                target[row["target"] or []] = True
                 for kind, keys in ((_WORDS, portion.words), (_PAIRS, portion.pairs)):
-                    counts = [column for role in (1, 2) for column in portion.counts(kind, roles >= role)]
+                    counts = [column for some in (counted, counted & target) for column in portion.counts(kind, some)]
                     part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
                     cuts = np.searchsorted(part, np.arange(parts + 1))
                     rows = [(at, kind, row["portion"], _packed(np.diff(keys[a:b], prepend=np.uint64(0))),
@@ -142,29 +147,35 @@ def _answer(asked: pa.Table) -> pa.Table:
                      "counts": pa.array([list(row) for row in zip(*sums)], pa.list_(pa.binary())), "seen": pa.array([seen] * len(asked), pa.int64())})
 
 
-def score_texts(docs: DataFrame, in_target: Column, counted: Column | None = None, id_col: str = "doc_id",
+def score_texts(docs: DataFrame, target: DataFrame, counted: Column | None = None, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """(id, n_words, target_loss, general_loss, score) for every row; no losses for a text without words.
 
-    The models are learned from the same texts: the general one from those that are ``counted`` (all if not given),
-    the target one from those of them that are ``in_target``. NULL counts as no. Losses are means per word.
+    The models are learned from the same texts: the general one from those that are ``counted`` (all if not given;
+    NULL counts as no), the target one from those of them whose ids are in ``target``, a table of ids. Losses are
+    means per word.
     """
-    role = F.when(F.coalesce(F.lit(True) if counted is None else counted, F.lit(False)), F.when(in_target, 2).otherwise(1)).otherwise(0)
-    portions = snapshot(_portions(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), role.alias("role"))), "portions")
-    of_role = lambda least: F.sum(F.aggregate(F.zip_with("sizes", "roles", lambda size, role: F.when(role >= least, size).otherwise(0)),
-                                              F.lit(0).cast("bigint"), lambda a, b: a + b))
-    everything = F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))
-    asked, general, target = (n or 0 for n in portions.agg(everything, of_role(1), of_role(2)).first())
-    questions = _questions(portions, asked // PART + 1)
-    answers = snapshot(questions.groupBy("part", "kind").applyInArrow(
+    keep = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
+    portions = snapshot(_portions(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), keep.alias("counted"))), "portions")
+    # Only ids are joined to the target's, so no text is shuffled.
+    members = portions.select("portion", F.posexplode("ids").alias("place", "id")).join(
+        target.toDF("id"), "id", "left_semi").groupBy("portion").agg(F.collect_list("place").alias("target"))
+    marked = portions.join(members, "portion", "left")
+    words = lambda some: F.sum(F.aggregate(some, F.lit(0).cast("bigint"), lambda a, b: a + b))
+    of_counted = F.zip_with("sizes", "counted", lambda size, counts: F.when(counts, size).otherwise(0))
+    of_target = F.transform(F.coalesce("target", F.array().cast("array<int>")), lambda place: F.get("counted", place))
+    asked, general, of_domain = (n or 0 for n in marked.select("sizes", "target", of_counted.alias("counted")).withColumn(
+        "target", of_target).agg(
+        words("sizes"), words("counted"), words("target")).first())
+    answers = snapshot(_questions(marked, asked // PART + 1).groupBy("part", "kind").applyInArrow(
         _answer, "part int, kind int, portion bigint, counts array<binary>, seen bigint"), "answers")
     different = answers.where(F.col("kind") == _WORDS).groupBy("part").agg(F.max("seen").alias("seen")).agg(F.sum("seen")).first()[0] or 0
-    sizes = {"general": general + different + 1.0, "target": target + different + 1.0}  # one for each word and the unseen ones
+    sizes = {"general": general + different + 1.0, "target": of_domain + different + 1.0}  # one for each word and the unseen ones
     kind = docs.schema[id_col].dataType.simpleString()
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
-        portion, _ = _read(row)
+        portion = _read(row)
         counts = {}
         for at in sorted(answers.to_pylist(), key=lambda at: at["part"]):
             counts.setdefault(at["kind"], []).append([_unpacked(packed) for packed in at["counts"]])
@@ -190,6 +201,5 @@ def score_texts(docs: DataFrame, in_target: Column, counted: Column | None = Non
 
 def document_losses(spark: SparkSession, base: str) -> DataFrame:
     """All documents scored for likeness to those that are labelled sound and not toxic."""
-    docs = documents(spark, base).select("doc_id", "text")
-    good = table(spark, base, "labels").where("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("good")).distinct()
-    return score_texts(docs.join(good, F.col("doc_id") == F.col("good"), "left"), F.col("good").isNotNull())
+    good = table(spark, base, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    return score_texts(documents(spark, base), good)

@@ -215,7 +215,7 @@ def test_losses_prefer_the_target_and_add_up(spark):
     docs = documents(spark, [*texts, None])
     words = ["a", "b", "c", "d", "e", "unseen"]
     others = documents(spark, [*words, *(f"{a} {b}" for a in words for b in words)]).selectExpr("doc_id + 100 AS doc_id", "text")
-    found = by_id(domain_losses.score_texts(docs.unionByName(others), F.col("doc_id") < 40, F.col("doc_id") < 100))
+    found = by_id(domain_losses.score_texts(docs.unionByName(others), spark.range(40), F.col("doc_id") < 100))
     assert all(found[i]["score"] < 0 for i in range(40)) and all(found[i]["score"] > 0 for i in range(40, 80))
     assert found[80]["n_words"] == 0 and found[80]["score"] is None
     alone, pairs = ({i: found[first + i] for i in range(n)} for first, n in ((100, 6), (106, 36)))
@@ -231,7 +231,7 @@ def test_losses_count_rare_words_and_pairs(spark):
     # Made up: "quay" and "berth" are rare in all texts and stand in the target only.
     texts = ["quay berth quay berth"] + ["a b " * 500_000] * 2
     docs = documents(spark, texts)
-    found = by_id(domain_losses.score_texts(docs, F.col("doc_id") == 0))
+    found = by_id(domain_losses.score_texts(docs, spark.range(1)))
     counts = {"target": (4, 2, 2), "general": (2_000_004, 2, 2)}
     for model, (total, quay, berth) in counts.items():
         chance = lambda n: (n + 1) / (total + 4 + 1)

@@ -29,7 +29,7 @@ MAPPED = {
     "manifest": lambda d: row_manifest.check_rows(d, d.columns, {"text": "key"}),
     "pages": lambda d: page_wrappers.extract_texts(d, page_wrappers.learn_wrappers(d, "source", "text"), "doc_id", "source", "text"),
     "links": shingle_links.link_texts,
-    "losses": lambda d: domain_losses.score_texts(d, d["kept"] & (d["doc_id"] == 1)),
+    "losses": lambda d: domain_losses.score_texts(d, d.select("doc_id").limit(2)),
     "grades": lambda d: quality_grades.grade_texts(
         d, quality_grades.learn_grades(d, d.select("doc_id", "size"), d["size"], 3), 2),
 }
