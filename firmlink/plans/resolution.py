@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firmlink import settings
 from firmlink.functions.counts import pairs_among
-from firmlink.operators import blocking, clustering, golden, profiles, spanning, stable_ids
+from firmlink.operators import blocking, clustering, golden, profiles, similar_names, spanning, stable_ids
 from firmlink.operators.ids import assign_unique_id
 from firmlink.plans import model as model_plans
 from firmlink.plans.staging import staged
@@ -242,6 +242,15 @@ def company_profiles(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def missed_merges(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of resolved companies with one country and founding year and similar names, for review."""
+    rows, final = _resolved_with_saved_model(spark, base)
+    companies = profiles.with_profiles(final, rows).select("cluster_id", "country", "founded").where(
+        "country IS NOT NULL AND founded IS NOT NULL")
+    names = rows.where("name_cleaned <> ''").select("cluster_id", F.col("name_cleaned").alias("name")).distinct()
+    return similar_names.similar_owners(names.join(companies, "cluster_id"), "cluster_id", ["country", "founded"])
+
+
 def cluster_id_history(spark: SparkSession, base: str, runs: int = 5) -> DataFrame:
     """For each cluster of today, the ids that its records had while the landing table grew.
 
