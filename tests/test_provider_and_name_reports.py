@@ -99,6 +99,23 @@ def test_noise_phrases(spark):
         ("beta", 2, 1, 0), ("co", 1, 1, 1), ("gmbh", 3, 1, 2), ("the", 1, 1, 1), ("the beta", 1, 1, 0)]
 
 
+def test_core_names_match_companies_that_were_not_learned_from(spark):
+    draw = random.Random(3)
+    forms, words = ["gmbh", "holding ag", "the"], ["north", "bank", "river", "stone", "food", "steel", "arts"]
+    companies = sorted({" ".join(draw.sample(words, 2)) for _ in range(60)})
+    variants = lambda name: [name, f"{name} gmbh", f"{name} holding ag", f"the {name}"]
+    known, others = companies[::2], companies[1::2]
+    rows = spark.createDataFrame([(i, name) for i, company in enumerate(known) for name in variants(company)],
+                                 "cluster_id bigint, name_cleaned string")
+    phrases = naming.noise_phrases(rows)
+    assert {r["phrase"] for r in phrases.collect()} == set(forms)
+    records = spark.createDataFrame([(company, name) for company in others for name in variants(company)] + [("", ""), (None, None), ("bank", "bank")],
+                                    "company string, name_cleaned string")
+    found = naming.with_core_name(records, phrases).collect()
+    assert len(found) == 4 * len(others) + 3
+    assert all(r["core_name"] == (r["company"] or None) for r in found)
+
+
 def test_placements_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(2)
     rows = []
