@@ -63,6 +63,24 @@ def test_every_pair_is_found_once_however_keys_are_sliced(records, rows, slice_r
     assert sorted((r[0], r[1]) for r in listed) == sorted(sparse_pairs(rows))
 
 
+def test_pairs_carry_columns_and_are_never_shuffled(spark, records, rows):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        pairs = blocking.candidate_pairs(records, carry=["url", "name_cleaned"], slice_rows=5)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        listed = pairs.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Records move to the keys they share; a hot key's many pairs stay where they were made.
+    assert "hashpartitioning(domain" in plan and "hashpartitioning(unique_id" not in plan
+    by_id = {r["unique_id"]: r for r in rows}
+    assert len(listed) == len(first_rules(rows, settings.CANDIDATE_RULES))
+    for r in listed:
+        left, right = by_id[r["unique_id_l"]], by_id[r["unique_id_r"]]
+        assert (r["url_l"], r["url_r"], r["name_cleaned_l"], r["name_cleaned_r"]) == (
+            left["url"], right["url"], left["name_cleaned"], right["name_cleaned"])
+
+
 def test_counts_equal_the_listed_pairs(records, rows, monkeypatch):
     monkeypatch.setattr(blocking, "_ID_BITS", 3)
     want = first_rules(rows, settings.CANDIDATE_RULES)
