@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from firmlink.operators import clustering, compare, ids, stable_ids
 
 
@@ -34,6 +36,19 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_edges_shrink_to_stars_before_they_are_shuffled(spark, monkeypatch):
+    """All 19,900 pairs of 200 records in one task leave it as 199 edges; text ids work as well."""
+    written = []
+    keep = clustering.snapshot
+    monkeypatch.setattr(clustering, "snapshot", lambda df, *name: written.append(keep(df, *name)) or written[-1])
+    ids_ = spark.range(1, 201, numPartitions=1)
+    pairs = ids_.toDF("unique_id_l").join(ids_.toDF("unique_id_r").hint("broadcast"), F.col("unique_id_l") < F.col("unique_id_r"))
+    assert {tuple(r) for r in clustering.connected_components(pairs).collect()} == {(i, 1) for i in range(1, 201)}
+    assert written[0].count() == 199
+    named = spark.createDataFrame([("b", "c"), ("d", "c"), ("a", "d"), ("x", "y"), ("z", None)], "unique_id_l string, unique_id_r string")
+    assert dict(clustering.connected_components(named).collect()) == {**dict.fromkeys("abcd", "a"), "x": "x", "y": "x"}
+
+
 def test_unique_ids_follow_arrival_order(spark):
     seqs = [5, 3, 3, 9, 1, 7, 7, 7, 2]
     df = spark.createDataFrame([(s,) for s in seqs], "ingest_seq bigint").repartition(4)
