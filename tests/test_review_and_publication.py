@@ -4,10 +4,11 @@ import random
 
 import pytest
 
-from firmlink.operators import changes, clustering, golden, spanning
+from firmlink.operators import blocking, changes, clustering, golden, spanning
 from firmlink.operators.training import Model, default_m
 from firmlink.plans import bodies, publication
-from firmlink.plans.resolution import resolve_records
+from firmlink.plans.model import linkage_input, scored_pairs
+from firmlink.plans.resolution import clusters_by_run, model_clusters, resolve_records
 from firmlink.plans.staging import LANDING_COLUMNS, stage_companies
 from firmlink.settings import COMPARISONS
 from firmlink.sources import landing_store
@@ -96,3 +97,24 @@ def test_a_load_is_published_once(spark, tmp_path):
         stage_companies(landing_store.read_landing(spark, folder, last), suffixes), model)))
     applied = changes.apply_changes(final(0), spark.read.parquet(feed), "cluster_id")
     assert sorted(map(repr, applied.collect())) == sorted(map(repr, final(1).collect()))
+
+
+def test_growing_runs_cluster_as_each_alone_and_compare_pairs_once(spark, monkeypatch):
+    """Acme is rare enough to match in the first run, but no longer in the second."""
+    names = ["Acme", "Acme", *(f"N{i}" for i in range(8)), "Acme", "Acme", "N1"]
+    rows = [(i, name, "label", 1 if i <= 10 else 2) for i, name in enumerate(names, 1)]
+    records = spark.createDataFrame(rows, "unique_id bigint, name_cleaned string, domain_without_tld string, run int").selectExpr(
+        "*", "name_cleaned AS name", "1L AS data_provider_origin_id", "CAST(unique_id AS string) AS data_provider_company_id",
+        *(f"CAST(NULL AS string) AS {c}" for c in ("domain", "url", "host", "linkedin_slug")))
+    levels = lambda top: {c.column: {level: top if level == c.top else 0.01 for level in c.levels} for c in COMPARISONS}
+    model = Model(0.5, levels(0.9), levels(0.1))
+    alone = []
+    for run in (1, 2):
+        known = records.where(f"run <= {run}")
+        alone.append(model_clusters(known, scored_pairs(linkage_input(known), model)).collect())
+    assert [len({row["cluster_id"] for row in found}) for found in alone] == [9, 12]
+    listed, pairs = [], blocking.candidate_pairs
+    monkeypatch.setattr(blocking, "candidate_pairs", lambda *a, **b: listed.append(1) or pairs(*a, **b))
+    together = [run.collect() for run in clusters_by_run(records, model, 2)]
+    assert [sorted(run) for run in together] == [sorted(run) for run in alone]
+    assert len(listed) == 1
