@@ -51,4 +51,5 @@ def split_by_body(rows: DataFrame) -> DataFrame:
 
 def separate_public_bodies(spark: SparkSession, base: str) -> DataFrame:
     """Golden records in which each school district and each government body stands alone."""
-    return split_by_body(rule_based_rows(spark, base))
+    return split_by_body(rule_based_rows(spark, base, [
+        "cluster_id", "unique_id", "name", "name_cleaned", "domain", "host", "url", "linkedin_slug"]))

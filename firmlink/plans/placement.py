@@ -73,7 +73,8 @@ def find_companies(rows: DataFrame) -> DataFrame:
 
 def place_name_only_records(spark: SparkSession, base: str) -> DataFrame:
     """Records without identifiers and their company; also writes the golden records with the placed ones merged in."""
-    rows = rule_based_rows(spark, base)
+    rows = snapshot(rule_based_rows(spark, base, [
+        "cluster_id", "unique_id", "name", "name_cleaned", "domain", "host", "url", "linkedin_slug", "info"]), "rows")
     found = snapshot(find_companies(rows), "placed")
     moved = found.where("outcome = 'placed'").select("unique_id", "company_cluster_id")
     merged = rows.join(moved, "unique_id", "left").withColumn("cluster_id", F.coalesce("company_cluster_id", "cluster_id"))
