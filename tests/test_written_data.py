@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmlink.operators import compare
 from firmlink.operators.training import Model, default_m
-from firmlink.plans import resolution
+from firmlink.plans import profiling, resolution
 from firmlink.plans.staging import LANDING_COLUMNS, MATCHING_COLUMNS, STAGED_COLUMNS, stage_companies
 from firmlink.settings import COMPARISONS
 
@@ -60,3 +60,13 @@ def test_frequencies_shuffle_whole_records_once(spark):
     joins = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert sum("carried" in line and "Project" in line for line in joins) <= 2
     assert found.where("tf_a = 0.001 AND tf_d = 0.001").count() == 1000
+
+
+def test_column_profile_counts_each_column_by_itself(spark, landing, tmp_path):
+    landing.write.parquet(f"{tmp_path}/company_landing.parquet")
+    profile = profiling.column_profile(spark, str(tmp_path))
+    # Counted together, every row would be copied for each column and a task would hold the values of all of them.
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    found = {row["column_name"]: tuple(row)[1:] for row in profile.collect()}
+    assert list(found) == LANDING_COLUMNS
+    assert (found["name"], found["linkedin_slug"], found["ingest_seq"]) == ((7, 6, 5), (40, 0, 0), (0, None, 20))
