@@ -6,9 +6,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from firmlink.operators import compare
+from firmlink.operators import blocking, compare
 from firmlink.operators.training import Model, default_m
 from firmlink.plans import profiling, resolution
+from firmlink.plans.model import linkage_input
 from firmlink.plans.staging import LANDING_COLUMNS, MATCHING_COLUMNS, STAGED_COLUMNS, stage_companies
 from firmlink.settings import COMPARISONS
 
@@ -70,3 +71,12 @@ def test_column_profile_counts_each_column_by_itself(spark, landing, tmp_path):
     found = {row["column_name"]: tuple(row)[1:] for row in profile.collect()}
     assert list(found) == LANDING_COLUMNS
     assert (found["name"], found["linkedin_slug"], found["ingest_seq"]) == ((7, 6, 5), (40, 0, 0), (0, None, 20))
+
+
+def test_records_are_not_paired_by_keys_that_no_other_has(spark, landing, suffixes):
+    twice = landing.withColumn("data_provider_company_id", F.when(F.col("ingest_seq") < 3, "shared").otherwise(F.col("data_provider_company_id")))
+    records = stage_companies(twice, suffixes, columns=MATCHING_COLUMNS)
+    linkage = linkage_input(records)
+    assert [r[0] for r in linkage.where("data_provider_company_id IS NOT NULL").select("unique_id").sort("unique_id").collect()] == [1, 2, 3, 4, 5, 6]
+    pairs = lambda table: sorted(tuple(r) for r in blocking.candidate_pairs(table).select("unique_id_l", "unique_id_r", "match_key").collect())
+    assert pairs(linkage) == pairs(records) and any(rule == 4 for _, _, rule in pairs(linkage))
